@@ -2,6 +2,8 @@
 
 from churnlens.functions.text import is_missing, null_if_missing, strip_ws
 from churnlens.functions.numeric import (
+    exact_avg,
+    exact_sum,
     parse_number,
     parse_small_int,
     round_half_even,
@@ -13,6 +15,8 @@ __all__ = [
     "is_missing",
     "null_if_missing",
     "strip_ws",
+    "exact_avg",
+    "exact_sum",
     "parse_number",
     "parse_small_int",
     "round_half_even",

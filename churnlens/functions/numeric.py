@@ -71,3 +71,19 @@ def round_half_even(c: str | Column, digits: int) -> Column:
     """
     scale = float(10**digits)
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
+
+
+# Exact, order-independent sums of money and other double measures: each
+# value is read as a decimal with 12 places, so partition order cannot
+# change a total or flip a rounding tie, and reruns give identical results.
+EXACT_DECIMAL = "decimal(38,12)"
+
+
+def exact_sum(c: str | Column) -> Column:
+    """Sum of a double column computed in decimal, returned as double; null if all null."""
+    return F.sum(_col(c).cast(EXACT_DECIMAL)).cast("double")
+
+
+def exact_avg(c: str | Column) -> Column:
+    """Mean of a double column computed in decimal, returned as double; null if all null."""
+    return F.avg(_col(c).cast(EXACT_DECIMAL)).cast("double")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.functions import round_half_even
+from churnlens.functions import exact_avg, exact_sum, round_half_even
 from churnlens.schema import SEGMENT_KEYS
 
 HIGH_RISK_SCORE = 60
@@ -34,8 +34,8 @@ def count_at_least(column: str, threshold: int) -> Column:
 
 
 def total_or_zero(column: str) -> Column:
-    """Sum of a double column, 0.0 rather than null when every value is null."""
-    return F.coalesce(F.sum(column), F.lit(0.0))
+    """Exact sum of a double column, 0.0 rather than null when every value is null."""
+    return F.coalesce(exact_sum(column), F.lit(0.0))
 
 
 def segment_measures(high_risk_score: int = HIGH_RISK_SCORE) -> list[Column]:
@@ -48,11 +48,11 @@ def segment_measures(high_risk_score: int = HIGH_RISK_SCORE) -> list[Column]:
         F.count("customer_id").alias("total_customers"),
         F.sum("churn_flag").cast("bigint").alias("churned_customers"),
         F.avg("churn_flag").alias("churn_rate"),
-        F.avg("tenure_months").alias("avg_tenure_months"),
-        F.avg("monthly_charges").alias("avg_monthly_charges"),
+        exact_avg("tenure_months").alias("avg_tenure_months"),
+        exact_avg("monthly_charges").alias("avg_monthly_charges"),
         total_or_zero("monthly_charges").alias("total_monthly_revenue"),
         total_or_zero("monthly_revenue_at_risk").alias("revenue_at_risk"),
-        F.avg("projected_clv").alias("avg_clv"),
+        exact_avg("projected_clv").alias("avg_clv"),
         F.avg("churn_risk_score").alias("avg_churn_risk_score"),
         F.avg("engagement_score").alias("avg_engagement_score"),
         count_at_least("churn_risk_score", high_risk_score).alias("high_risk_customers"),
@@ -162,7 +162,7 @@ def dashboard_kpis(
         round_half_even(F.avg("churn_flag"), 4).alias("churn_rate"),
         total_or_zero("monthly_charges").alias("total_monthly_revenue"),
         total_or_zero("monthly_revenue_at_risk").alias("revenue_at_risk"),
-        round_half_even(F.avg("projected_clv"), 2).alias("avg_clv"),
+        round_half_even(exact_avg("projected_clv"), 2).alias("avg_clv"),
         count_at_least("churn_risk_score", high_risk_score).alias("high_risk_customers"),
         count_at_least("churn_risk_score", detail_score).alias("detail_eligible"),
     )

@@ -27,6 +27,7 @@ from churnlens.functions import (
     parse_small_int,
     strip_ws,
 )
+from churnlens.sources.staging import stage
 from churnlens.schema import (
     CLAMP_COLUMNS,
     CONSTANT_FILL_COLUMNS,
@@ -61,12 +62,15 @@ def missing_tokens(
 def dedup_keep_last(df: DataFrame, key: str = "customer_id", order: str = "record_id") -> DataFrame:
     """Keep the whole last row of each ``key`` in ``order``; all null keys form one group.
 
-    ``row_number() == 1`` lets Spark insert a partial ``WindowGroupLimit``
-    before the shuffle, so each map task forwards at most one row per key:
-    a key holding a third of all rows costs no more than any other.
+    The latest ``order`` value per key comes from a hash aggregation whose
+    map-side partial step collapses each key to one row per task, so a key
+    holding a third of all rows costs no more than any other. Rows are then
+    kept by a semi-join on ``order`` itself, which is spread evenly however
+    skewed the keys are. Rows sharing an ``order`` value are copies of one
+    record; one of them is kept.
     """
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    return df.withColumn("_keep_rank", F.row_number().over(w)).where("_keep_rank = 1").drop("_keep_rank")
+    latest = df.groupBy(key).agg(F.max(order).alias(order)).select(order)
+    return df.join(latest, order, "left_semi").dropDuplicates([order])
 
 
 def normalize_flag(df: DataFrame, column: str = "churn_flag") -> DataFrame:
@@ -175,11 +179,17 @@ def cleaning_statistics(typed: DataFrame) -> DataFrame:
     column ``<c>_mode``; per clamped column ``<c>_lower``, ``<c>_upper`` and
     ``<c>_clamped``. Percentile bounds are taken over median-filled values,
     which the histogram gives by adding the fill count at the median.
+
+    The histogram is aggregated across all tasks first and written once to
+    the shared folder, so each statistic below reads that small table
+    instead of rescanning the rows. Its size is bounded by each column's
+    distinct values, not by the row count; the windows and aggregates over
+    it run in a single partition.
     """
-    hist = value_histogram(typed)
+    hist = stage(value_histogram(typed).repartition(1), "value_histogram")
     numeric = hist.where(F.col("txt").isNull()).select("name", "num", "n")
 
-    per_column = numeric.groupBy("name").agg(
+    counts = numeric.groupBy("name").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("num").isNull(), F.col("n")).otherwise(F.lit(0))).alias("missing"),
     )
@@ -188,11 +198,11 @@ def cleaning_statistics(typed: DataFrame) -> DataFrame:
         .groupBy("name")
         .agg(quantile_from_ranks(0.5).alias("median"))
     )
-    per_column = per_column.join(medians, "name", "left")
-
-    fills = per_column.where(
-        F.col("name").isin(*CLAMP_COLUMNS) & F.col("median").isNotNull() & (F.col("missing") > 0)
-    ).select("name", F.col("median").alias("num"), F.col("missing").alias("n"))
+    fills = (
+        counts.join(medians, "name")
+        .where(F.col("name").isin(*CLAMP_COLUMNS) & (F.col("missing") > 0))
+        .select("name", F.col("median").alias("num"), F.col("missing").alias("n"))
+    )
     filled = (
         numeric.where(F.col("name").isin(*CLAMP_COLUMNS) & F.col("num").isNotNull())
         .unionByName(fills)
@@ -206,39 +216,52 @@ def cleaning_statistics(typed: DataFrame) -> DataFrame:
     )
     outside = (F.col("num") < F.col("lower")) | (F.col("num") > F.col("upper"))
     clamped = (
-        filled.join(F.broadcast(bounds), "name")
+        filled.join(bounds, "name")
         .groupBy("name")
-        .agg(F.sum(F.when(outside, F.col("n")).otherwise(F.lit(0))).alias("clamped"), F.first("lower").alias("lower"), F.first("upper").alias("upper"))
+        .agg(F.sum(F.when(outside, F.col("n")).otherwise(F.lit(0))).alias("clamped"))
     )
     modes = (
         hist.where(F.col("txt").isNotNull())
         .groupBy("name")
         .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("txt").alias("txt"))).alias("best"))
-        .select("name", F.col("best.txt").alias("mode"))
+        .select("name", F.col("best.txt").alias("txt"))
     )
-    table = (
-        per_column.join(clamped, "name", "full")
-        .join(modes, "name", "full")
+
+    def facts(df: DataFrame, metric: str, num: str | None = None, txt: str | None = None) -> DataFrame:
+        return df.select(
+            F.concat(F.col("name"), F.lit(f"_{metric}")).alias("key"),
+            (F.col(num).cast("double") if num else F.lit(None).cast("double")).alias("num"),
+            (F.col(txt) if txt else F.lit(None).cast("string")).alias("txt"),
+        )
+
+    long = (
+        facts(counts, "rows", num="rows")
+        .unionByName(facts(counts, "missing", num="missing"))
+        .unionByName(facts(medians, "median", num="median"))
+        .unionByName(facts(bounds, "lower", num="lower"))
+        .unionByName(facts(bounds, "upper", num="upper"))
+        .unionByName(facts(clamped, "clamped", num="clamped"))
+        .unionByName(facts(modes, "mode", txt="txt"))
     )
 
-    def pick(name: str, column: str) -> Column:
-        return F.max(F.when(F.col("name") == name, F.col(column)))
+    def pick(key: str) -> Column:
+        return F.max(F.when(F.col("key") == key, F.col("num")))
 
-    def count(name: str, column: str) -> Column:
-        return F.coalesce(pick(name, column), F.lit(0)).cast("bigint")
+    def count(key: str) -> Column:
+        return F.coalesce(pick(key), F.lit(0.0)).cast("bigint")
 
-    aggs = [count(MEDIAN_COLUMNS[0], "rows").alias(f"{STAT}rows")]
+    aggs = [count(f"{MEDIAN_COLUMNS[0]}_rows").alias(f"{STAT}rows")]
     for c in MEDIAN_COLUMNS:
-        aggs.append(count(c, "missing").alias(f"{STAT}{c}_missing"))
-        aggs.append(pick(c, "median").alias(f"{STAT}{c}_median"))
-    aggs.append(count("total_charges", "missing").alias(f"{STAT}total_charges_missing"))
+        aggs.append(count(f"{c}_missing").alias(f"{STAT}{c}_missing"))
+        aggs.append(pick(f"{c}_median").alias(f"{STAT}{c}_median"))
+    aggs.append(count("total_charges_missing").alias(f"{STAT}total_charges_missing"))
     for c in CLAMP_COLUMNS:
-        aggs.append(pick(c, "lower").alias(f"{STAT}{c}_lower"))
-        aggs.append(pick(c, "upper").alias(f"{STAT}{c}_upper"))
-        aggs.append(count(c, "clamped").alias(f"{STAT}{c}_clamped"))
+        aggs.append(pick(f"{c}_lower").alias(f"{STAT}{c}_lower"))
+        aggs.append(pick(f"{c}_upper").alias(f"{STAT}{c}_upper"))
+        aggs.append(count(f"{c}_clamped").alias(f"{STAT}{c}_clamped"))
     for c in MODE_COLUMNS:
-        aggs.append(pick(c, "mode").alias(f"{STAT}{c}_mode"))
-    return table.groupBy().agg(*aggs)
+        aggs.append(F.max(F.when(F.col("key") == f"{c}_mode", F.col("txt"))).alias(f"{STAT}{c}_mode"))
+    return long.groupBy().agg(*aggs)
 
 
 # --------------------------------------------------------------------------

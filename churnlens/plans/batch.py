@@ -32,8 +32,9 @@ from churnlens.schema import (
     SEGMENT_SCHEMA,
     require_columns,
 )
-from churnlens.session import run_folder, shared_folder
+from churnlens.session import shared_folder
 from churnlens.sources import sinks
+from churnlens.sources.staging import stage
 from churnlens.sources.tables import read_snapshots
 
 
@@ -60,10 +61,31 @@ def raw_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     return require_columns(read_snapshots(spark, sf_dir))
 
 
-def cleaning_run(raw: DataFrame, strict: bool = True) -> CleaningRun:
-    deduped = cl.dedup_keep_last(cl.missing_tokens(raw))
-    typed = cl.parse_types(deduped.select(*REQUIRED_COLUMNS), strict=strict)
-    return CleaningRun(raw=raw, deduped=deduped, typed=typed, stats=cl.cleaning_statistics(typed))
+def cleaning_run(raw: DataFrame, staged: bool = True) -> CleaningRun:
+    """Dedup and parse once, then derive the statistics.
+
+    With ``staged`` the deduplicated, parsed rows are written to the shared
+    folder first, so the statistics and the row transforms read one table
+    instead of each recomputing the dedup shuffle. The senior-citizen value
+    is kept as text there; its strict cast is applied lazily, so only jobs
+    that read it can fail on it.
+    """
+    deduped = deduped_records(raw)
+    parsed = cl.coerce_numeric(cl.normalize_flag(deduped.select(*REQUIRED_COLUMNS)))
+    if staged:
+        parsed = stage(parsed, "parsed_customers")
+    typed = cl.strict_int_cast(parsed)
+    return CleaningRun(raw=raw, deduped=deduped, typed=typed, stats=cl.cleaning_statistics(parsed))
+
+
+def deduped_records(raw: DataFrame) -> DataFrame:
+    """Latest record per customer id with missing-value tokens as nulls.
+
+    Only the id needs its tokens resolved before grouping; the other
+    columns are cleaned after the dedup, on far fewer rows.
+    """
+    keyed = cl.missing_tokens(raw, columns=["customer_id"])
+    return cl.missing_tokens(cl.dedup_keep_last(keyed))
 
 
 def features_of(raw: DataFrame) -> DataFrame:
@@ -89,22 +111,21 @@ def schema_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dedup_keep_last(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last record of each customer id, whole, with its record id."""
-    deduped = cl.dedup_keep_last(cl.missing_tokens(raw_snapshots(spark, sf_dir)))
-    return deduped.select("record_id", *REQUIRED_COLUMNS)
+    return deduped_records(raw_snapshots(spark, sf_dir)).select("record_id", *REQUIRED_COLUMNS)
 
 
 def normalize_flag(spark: SparkSession, sf_dir: str) -> DataFrame:
-    run = cleaning_run(raw_snapshots(spark, sf_dir))
+    run = cleaning_run(raw_snapshots(spark, sf_dir), staged=False)
     return run.typed.select("customer_id", "churn_flag")
 
 
 def coerce_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
-    run = cleaning_run(raw_snapshots(spark, sf_dir))
+    run = cleaning_run(raw_snapshots(spark, sf_dir), staged=False)
     return run.typed.select("customer_id", *NUMERIC_COLUMNS)
 
 
 def strict_int_cast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    run = cleaning_run(raw_snapshots(spark, sf_dir))
+    run = cleaning_run(raw_snapshots(spark, sf_dir), staged=False)
     return run.typed.select("customer_id", "senior_citizen")
 
 
@@ -267,19 +288,6 @@ def parquet_sink(spark: SparkSession, sf_dir: str, output_dir: str | None = None
     return sinks.read_published(spark, out, DETAIL_DATASET, "parquet", DETAIL_SCHEMA, run_id)
 
 
-def materialize(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
-    """Write ``df`` as a Parquet table in a new folder under the shared folder and read it back.
-
-    Cuts the lineage, so later jobs do not recompute it, and survives the
-    loss of any executor. Returns the frame and the folder, which the caller
-    made and may remove.
-    """
-    spark = df.sparkSession
-    path = run_folder(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path), path
-
-
 def export_extracts(
     segments: DataFrame,
     detail: DataFrame,
@@ -320,14 +328,14 @@ def run_churn_extract(
     """
     require_columns(raw)
     spark = raw.sparkSession
-    features, staging = materialize(features_of(raw), "churn_extract_features")
+    features = stage(features_of(raw), "churn_extract_features")
     segments = sg.segment_extract(features)
     detail = dt.high_risk_detail(features, top_n)
     run_id = export_extracts(segments, detail, output_dir)
     seg_back = sinks.read_published(spark, output_dir, SEGMENT_DATASET, "parquet", SEGMENT_SCHEMA, run_id)
     det_back = sinks.read_published(spark, output_dir, DETAIL_DATASET, "parquet", DETAIL_SCHEMA, run_id)
     summary = audit_ops.run_summary(raw, features, seg_back, det_back).first().asDict()
-    return RunResult(run_id=run_id, output_dir=output_dir, summary={"staging": staging, **summary})
+    return RunResult(run_id=run_id, output_dir=output_dir, summary=summary)
 
 
 def churn_extract_run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:

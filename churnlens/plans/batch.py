@@ -46,10 +46,11 @@ class CleaningRun:
     deduped: DataFrame
     typed: DataFrame
     stats: DataFrame
+    keep: tuple[str, ...] = ()
 
     @property
     def clean(self) -> DataFrame:
-        return cl.clean_typed(self.typed, self.stats).select(*REQUIRED_COLUMNS)
+        return cl.clean_typed(self.typed, self.stats).select(*REQUIRED_COLUMNS, *self.keep)
 
     @property
     def imputed(self) -> DataFrame:
@@ -61,21 +62,23 @@ def raw_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     return require_columns(read_snapshots(spark, sf_dir))
 
 
-def cleaning_run(raw: DataFrame, staged: bool = True) -> CleaningRun:
+def cleaning_run(raw: DataFrame, staged: bool = True, keep: tuple[str, ...] = ()) -> CleaningRun:
     """Dedup and parse once, then derive the statistics.
 
     With ``staged`` the deduplicated, parsed rows are written to the shared
     folder first, so the statistics and the row transforms read one table
     instead of each recomputing the dedup shuffle. The senior-citizen value
     is kept as text there; its strict cast is applied lazily, so only jobs
-    that read it can fail on it.
+    that read it can fail on it. ``keep`` names raw columns of the surviving
+    record (such as ``source_file``) to carry through.
     """
     deduped = deduped_records(raw)
-    parsed = cl.coerce_numeric(cl.normalize_flag(deduped.select(*REQUIRED_COLUMNS)))
+    parsed = cl.coerce_numeric(cl.normalize_flag(deduped.select(*REQUIRED_COLUMNS, *keep)))
     if staged:
         parsed = stage(parsed, "parsed_customers")
     typed = cl.strict_int_cast(parsed)
-    return CleaningRun(raw=raw, deduped=deduped, typed=typed, stats=cl.cleaning_statistics(parsed))
+    stats = cl.cleaning_statistics(parsed)
+    return CleaningRun(raw=raw, deduped=deduped, typed=typed, stats=stats, keep=tuple(keep))
 
 
 def deduped_records(raw: DataFrame) -> DataFrame:

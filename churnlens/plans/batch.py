@@ -10,6 +10,7 @@ omitted they write under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,14 +41,23 @@ from churnlens.sources.tables import read_snapshots
 
 @dataclass
 class CleaningRun:
-    """The frames of one cleaning pass, for jobs that stop part way."""
+    """The frames of one cleaning pass, for jobs that stop part way.
+
+    ``parsed`` holds the deduplicated rows with flag and numbers parsed and
+    the senior-citizen value still as text; ``typed`` adds its strict cast.
+    The statistics are computed on first use.
+    """
 
     raw: DataFrame
     deduped: DataFrame
+    parsed: DataFrame
     typed: DataFrame
-    stats: DataFrame
     keep: tuple[str, ...] = ()
 
+    @cached_property
+    def stats(self) -> DataFrame:
+        return cl.cleaning_statistics(self.parsed)
+
     @property
     def clean(self) -> DataFrame:
         return cl.clean_typed(self.typed, self.stats).select(*REQUIRED_COLUMNS, *self.keep)
@@ -77,8 +87,7 @@ def cleaning_run(raw: DataFrame, staged: bool = True, keep: tuple[str, ...] = ()
     if staged:
         parsed = stage(parsed, "parsed_customers")
     typed = cl.strict_int_cast(parsed)
-    stats = cl.cleaning_statistics(parsed)
-    return CleaningRun(raw=raw, deduped=deduped, typed=typed, stats=stats, keep=tuple(keep))
+    return CleaningRun(raw=raw, deduped=deduped, parsed=parsed, typed=typed, keep=tuple(keep))
 
 
 def deduped_records(raw: DataFrame) -> DataFrame:

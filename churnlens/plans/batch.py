@@ -20,6 +20,7 @@ from churnlens.operators import detail as dt
 from churnlens.operators import dictionary as dd
 from churnlens.operators import features as ft
 from churnlens.operators import segments as sg
+from churnlens.functions import small_int_problem
 from churnlens.schema import (
     CONSTANT_FILL_COLUMNS,
     DETAIL_DATASET,
@@ -73,7 +74,7 @@ def raw_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cleaning_run(raw: DataFrame, staged: bool = True, keep: tuple[str, ...] = ()) -> CleaningRun:
-    """Dedup and parse once, then derive the statistics.
+    """Dedup and parse once; the statistics are derived on first use.
 
     With ``staged`` the deduplicated, parsed rows are written to the shared
     folder first, so the statistics and the row transforms read one table
@@ -82,12 +83,32 @@ def cleaning_run(raw: DataFrame, staged: bool = True, keep: tuple[str, ...] = ()
     that read it can fail on it. ``keep`` names raw columns of the surviving
     record (such as ``source_file``) to carry through.
     """
-    deduped = deduped_records(raw)
+    return cleaning_of_latest(deduped_records(raw), staged=staged, keep=keep)
+
+
+def cleaning_of_latest(
+    deduped: DataFrame,
+    staged: bool = True,
+    keep: tuple[str, ...] = (),
+    quarantine: bool = False,
+) -> CleaningRun:
+    """Cleaning pass over rows that are already one latest record per customer.
+
+    With ``quarantine`` the records whose senior-citizen value cannot be read
+    are set aside before any statistic is taken, instead of failing the job.
+    """
     parsed = cl.coerce_numeric(cl.normalize_flag(deduped.select(*REQUIRED_COLUMNS, *keep)))
+    if quarantine:
+        parsed = parsed.where(small_int_problem("senior_citizen").isNull())
     if staged:
         parsed = stage(parsed, "parsed_customers")
     typed = cl.strict_int_cast(parsed)
-    return CleaningRun(raw=raw, deduped=deduped, parsed=parsed, typed=typed, keep=tuple(keep))
+    return CleaningRun(raw=deduped, deduped=deduped, parsed=parsed, typed=typed, keep=tuple(keep))
+
+
+def segment_extract_of_latest(latest: DataFrame) -> DataFrame:
+    """Segment extract over a latest-record table, quarantining unreadable senior-citizen values."""
+    return sg.segment_extract(ft.customer_features(cleaning_of_latest(latest, quarantine=True).clean))
 
 
 def deduped_records(raw: DataFrame) -> DataFrame:

@@ -371,3 +371,8 @@ DASHBOARD_KPIS_SQL = _with(*_FEATURE_CHAIN) + (
     "CAST(count(*) FILTER (WHERE churn_risk_score >= 60) AS BIGINT) AS high_risk_customers, "
     "CAST(count(*) FILTER (WHERE churn_risk_score >= 50) AS BIGINT) AS detail_eligible FROM features"
 )
+
+CUSTOMER_BATCH_MERGE_SQL = _with(TOKENS_CTE, DEDUP_CTE) + (
+    "SELECT record_id, customer_id, loaded_at, churn_flag, tenure_months, monthly_charges, "
+    "contract_type, senior_citizen FROM dedup"
+)

@@ -128,7 +128,7 @@ def read_published(
     output_dir: str,
     name: str,
     fmt: str,
-    schema: StructType,
+    schema: StructType | None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Read a dataset of the newest (or the given) published run with its schema."""
@@ -136,7 +136,8 @@ def read_published(
     path = dataset_path(output_dir, run_id, name, fmt)
     if fmt == "csv":
         return read_csv(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def read_dictionary(spark: SparkSession, output_dir: str, run_id: str | None = None) -> DataFrame:

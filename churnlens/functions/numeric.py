@@ -85,5 +85,10 @@ def exact_sum(c: str | Column) -> Column:
 
 
 def exact_avg(c: str | Column) -> Column:
-    """Mean of a double column computed in decimal, returned as double; null if all null."""
-    return F.avg(_col(c).cast(EXACT_DECIMAL)).cast("double")
+    """Mean of a double column: the exact decimal sum as a double, divided by the count.
+
+    Null when every value is null. Only the final division is in binary
+    floating point, so the result does not depend on partition order.
+    """
+    n = F.count(_col(c))
+    return F.when(n > 0, exact_sum(c) / n)

@@ -102,8 +102,8 @@ def parse_types(df: DataFrame, strict: bool = True) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def value_histogram(typed: DataFrame) -> DataFrame:
-    """``(name, num, txt, n)``: how often each value occurs, per statistics column.
+def value_histogram(typed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, name, num, txt, n)``: how often each value occurs, per statistics column (and group).
 
     Median columns contribute their parsed numbers, mode columns their raw
     text, and ``total_charges`` only whether it is present (0.0) or not
@@ -119,20 +119,20 @@ def value_histogram(typed: DataFrame) -> DataFrame:
     entries.append(entry("total_charges", F.when(F.col("total_charges").isNotNull(), F.lit(0.0)), no_txt))
     entries += [entry(c, no_num, F.col(c)) for c in MODE_COLUMNS]
     return (
-        typed.select(F.inline(F.array(*entries)))
-        .groupBy("name", "num", "txt")
+        typed.select(*by, F.inline(F.array(*entries)))
+        .groupBy(*by, "name", "num", "txt")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
-def rank_histogram(hist: DataFrame) -> DataFrame:
+def rank_histogram(hist: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add running counts to a value histogram ``(name, num, n)`` of non-null values.
 
     ``since`` and ``upto`` bound the 0-based positions a value occupies in its
     column's sorted order, and ``m`` is the column's value count. Only
     distinct values move, never rows; one window pass serves every quantile.
     """
-    by_name = Window.partitionBy("name")
+    by_name = Window.partitionBy(*by, "name")
     running = by_name.orderBy("num").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         hist.where(F.col("num").isNotNull())
@@ -171,7 +171,7 @@ def order_statistic_quantiles(hist: DataFrame, probabilities: Sequence[float]) -
     return wide.select("name", F.inline(F.array(*entries)))
 
 
-def cleaning_statistics(typed: DataFrame) -> DataFrame:
+def cleaning_statistics(typed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row holding every statistic cleaning needs, over the deduplicated rows.
 
     Columns (all prefixed ``_stat_``): ``rows``; per median column
@@ -184,51 +184,54 @@ def cleaning_statistics(typed: DataFrame) -> DataFrame:
     the shared folder, so each statistic below reads that small table
     instead of rescanning the rows. Its size is bounded by each column's
     distinct values, not by the row count; the windows and aggregates over
-    it run in a single partition.
+    it run in a single partition. With ``by``, every statistic is taken per
+    group of those columns and the result has one row per group.
     """
-    hist = stage(value_histogram(typed).repartition(1), "value_histogram")
-    numeric = hist.where(F.col("txt").isNull()).select("name", "num", "n")
+    by = list(by)
+    hist = stage(value_histogram(typed, by).repartition(1), "value_histogram")
+    numeric = hist.where(F.col("txt").isNull()).select(*by, "name", "num", "n")
 
-    counts = numeric.groupBy("name").agg(
+    counts = numeric.groupBy(*by, "name").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("num").isNull(), F.col("n")).otherwise(F.lit(0))).alias("missing"),
     )
     medians = (
-        rank_histogram(numeric.where(F.col("name").isin(*MEDIAN_COLUMNS)))
-        .groupBy("name")
+        rank_histogram(numeric.where(F.col("name").isin(*MEDIAN_COLUMNS)), by)
+        .groupBy(*by, "name")
         .agg(quantile_from_ranks(0.5).alias("median"))
     )
     fills = (
-        counts.join(medians, "name")
+        counts.join(medians, [*by, "name"])
         .where(F.col("name").isin(*CLAMP_COLUMNS) & (F.col("missing") > 0))
-        .select("name", F.col("median").alias("num"), F.col("missing").alias("n"))
+        .select(*by, "name", F.col("median").alias("num"), F.col("missing").alias("n"))
     )
     filled = (
         numeric.where(F.col("name").isin(*CLAMP_COLUMNS) & F.col("num").isNotNull())
         .unionByName(fills)
-        .groupBy("name", "num")
+        .groupBy(*by, "name", "num")
         .agg(F.sum("n").alias("n"))
     )
     bounds = (
-        rank_histogram(filled)
-        .groupBy("name")
+        rank_histogram(filled, by)
+        .groupBy(*by, "name")
         .agg(quantile_from_ranks(LOWER_Q).alias("lower"), quantile_from_ranks(UPPER_Q).alias("upper"))
     )
     outside = (F.col("num") < F.col("lower")) | (F.col("num") > F.col("upper"))
     clamped = (
-        filled.join(bounds, "name")
-        .groupBy("name")
+        filled.join(bounds, [*by, "name"])
+        .groupBy(*by, "name")
         .agg(F.sum(F.when(outside, F.col("n")).otherwise(F.lit(0))).alias("clamped"))
     )
     modes = (
         hist.where(F.col("txt").isNotNull())
-        .groupBy("name")
+        .groupBy(*by, "name")
         .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("txt").alias("txt"))).alias("best"))
-        .select("name", F.col("best.txt").alias("txt"))
+        .select(*by, "name", F.col("best.txt").alias("txt"))
     )
 
     def facts(df: DataFrame, metric: str, num: str | None = None, txt: str | None = None) -> DataFrame:
         return df.select(
+            *by,
             F.concat(F.col("name"), F.lit(f"_{metric}")).alias("key"),
             (F.col(num).cast("double") if num else F.lit(None).cast("double")).alias("num"),
             (F.col(txt) if txt else F.lit(None).cast("string")).alias("txt"),
@@ -261,7 +264,7 @@ def cleaning_statistics(typed: DataFrame) -> DataFrame:
         aggs.append(count(f"{c}_clamped").alias(f"{STAT}{c}_clamped"))
     for c in MODE_COLUMNS:
         aggs.append(F.max(F.when(F.col("key") == f"{c}_mode", F.col("txt"))).alias(f"{STAT}{c}_mode"))
-    return long.groupBy().agg(*aggs)
+    return long.groupBy(*by).agg(*aggs)
 
 
 # --------------------------------------------------------------------------
@@ -269,9 +272,15 @@ def cleaning_statistics(typed: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def with_statistics(typed: DataFrame, stats: DataFrame) -> DataFrame:
-    """Attach the one-row statistics to every row (a broadcast of one row)."""
-    return typed.crossJoin(F.broadcast(stats))
+def with_statistics(typed: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Attach the statistics to every row: a broadcast of one row, or of one row per group.
+
+    The statistics table has one row per group of ``by``, so its size is
+    bounded by the number of groups, not by the data.
+    """
+    if not by:
+        return typed.crossJoin(F.broadcast(stats))
+    return typed.join(F.broadcast(stats), list(by))
 
 
 def _median_filled(c: str) -> Column:
@@ -309,9 +318,9 @@ def drop_statistics(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith(STAT)])
 
 
-def impute(typed: DataFrame, stats: DataFrame) -> DataFrame:
+def impute(typed: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All fills applied, nothing clamped yet."""
-    return drop_statistics(with_statistics(typed, stats).withColumns(imputation_columns()))
+    return drop_statistics(with_statistics(typed, stats, by).withColumns(imputation_columns()))
 
 
 def winsorize(imputed: DataFrame, stats: DataFrame) -> DataFrame:
@@ -319,10 +328,10 @@ def winsorize(imputed: DataFrame, stats: DataFrame) -> DataFrame:
     return drop_statistics(with_statistics(imputed, stats).withColumns(clamp_columns()))
 
 
-def clean_typed(typed: DataFrame, stats: DataFrame) -> DataFrame:
+def clean_typed(typed: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fill and clamp in one projection over a single broadcast of the statistics."""
     fills = imputation_columns()
-    return drop_statistics(with_statistics(typed, stats).withColumns({**fills, **clamp_columns(fills)}))
+    return drop_statistics(with_statistics(typed, stats, by).withColumns({**fills, **clamp_columns(fills)}))
 
 
 def clean_customers(

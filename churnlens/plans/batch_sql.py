@@ -49,8 +49,8 @@ def _sum(col: str) -> str:
 
 
 def _avg(col: str) -> str:
-    """Exact decimal mean, as the jobs compute it, returned as double."""
-    return f"CAST(avg(CAST({col} AS DECIMAL(38,12))) AS DOUBLE)"
+    """Mean as the jobs compute it: exact decimal sum as a double, divided by the count."""
+    return f"(CAST(sum(CAST({col} AS DECIMAL(38,12))) AS DOUBLE) / count({col}))"
 
 
 def _round(expr: str, digits: int) -> str:

@@ -21,7 +21,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from churnlens.session import new_run_id
 
@@ -45,6 +45,10 @@ CSV_READ_OPTIONS = {
     "enforceSchema": "false",
     "mode": "FAILFAST",
 }
+# A quoted empty field ("") is read as this marker and then turned back into
+# the empty string, so an empty text and a null (an empty, unquoted field)
+# stay distinct through a CSV round trip.
+EMPTY_MARKER = "\u0000\u0001empty\u0001\u0000"
 FORMATS = ("csv", "parquet")
 DICTIONARY_NAME = "data_dictionary.md"
 
@@ -56,7 +60,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV dataset written by :func:`write_csv` with its typed schema."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("emptyValue", EMPTY_MARKER).csv(path)
+    text = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)) for c in text})
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

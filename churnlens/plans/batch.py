@@ -9,7 +9,7 @@ omitted they write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,7 +83,7 @@ def cleaning_run(raw: DataFrame, staged: bool = True, keep: tuple[str, ...] = ()
     that read it can fail on it. ``keep`` names raw columns of the surviving
     record (such as ``source_file``) to carry through.
     """
-    return cleaning_of_latest(deduped_records(raw), staged=staged, keep=keep)
+    return replace(cleaning_of_latest(deduped_records(raw), staged=staged, keep=keep), raw=raw)
 
 
 def cleaning_of_latest(

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.schema import DETAIL_COLUMNS
+from churnlens.sources.staging import stage
 
 DETAIL_SCORE = 50
 DEFAULT_TOP_N = 10_000
@@ -58,20 +59,22 @@ def rank_by(df: DataFrame, order: Sequence[Column], partitions: int | None = Non
 
     Rows are range-partitioned and sorted by ``order``; each row's rank is its
     position within its partition plus the row count of all earlier
-    partitions. An explicit partition count keeps adaptive execution from
-    merging partitions between the two uses of the shuffle.
+    partitions. The partitioned rows are written once to the shared folder,
+    so the counts and the rows come from the same partitioning (two separate
+    range shuffles could sample different bounds).
     """
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
+    ordered = stage(
         df.repartitionByRange(partitions, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn(
             "_pos",
             F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), _POSITION_BITS),
-        )
+        ),
+        "ranked_candidates",
     )
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

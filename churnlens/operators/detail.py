@@ -111,7 +111,9 @@ def top_k(
             .drop("_cutoff")
         )
     ranked = rank_by(candidates, order)
-    return ranked.where(F.col("_rank") < F.lit(top_n)).orderBy("_rank").drop("_rank")
+    # At most top_n rows remain: one sorted partition, without a sampling pass.
+    chosen = ranked.where(F.col("_rank") < F.lit(top_n))
+    return chosen.repartition(1).sortWithinPartitions("_rank").drop("_rank")
 
 
 def top_k_risk(eligible: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:

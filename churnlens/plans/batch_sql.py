@@ -40,7 +40,8 @@ def _num(col: str) -> str:
 def _senior(col: str) -> str:
     low = f"lower({_strip(col)})"
     value = f"CASE WHEN {low} = 'true' THEN 1.0 WHEN {low} = 'false' THEN 0.0 ELSE {_num(col)} END"
-    return f"CAST(trunc({value}) AS TINYINT)"
+    # Out-of-range or unreadable values, which fail the Spark job, read as null here.
+    return f"TRY_CAST(trunc({value}) AS TINYINT)"
 
 
 def _sum(col: str) -> str:

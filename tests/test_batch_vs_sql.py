@@ -54,3 +54,34 @@ def test_job_matches_sql(spark, data_root, name):
     sf_dir = data_root / "sf0.001"
     df = job(spark, str(sf_dir))
     assert_same_rows(df, sql, sf_dir, ordered=name in ORDERED)
+
+
+# Jobs that never read the senior-citizen flag work on the odd sample, whose
+# surviving records include unreadable flags.
+LENIENT = [
+    "missing_tokens",
+    "schema_check",
+    "dedup_keep_last",
+    "normalize_flag",
+    "coerce_numeric",
+    "impute_median",
+    "impute_derived",
+    "impute_mode",
+    "impute_constant",
+    "winsorize",
+    "cleaning_audit",
+]
+
+
+@pytest.mark.parametrize("name", LENIENT)
+def test_job_matches_sql_on_odd_rows(spark, data_root, name):
+    job, sql = CASES[name]
+    sf_dir = data_root / "odd"
+    assert_same_rows(job(spark, str(sf_dir)), sql, sf_dir)
+
+
+@pytest.mark.parametrize("name", ["strict_int_cast", "clean_customers", "segment_extract"])
+def test_unreadable_surviving_flag_fails(spark, data_root, name):
+    job, _ = CASES[name]
+    with pytest.raises(Exception, match="senior_citizen"):
+        job(spark, str(data_root / "odd")).collect()

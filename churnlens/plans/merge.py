@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from churnlens.operators import latest as lt
 from churnlens.plans.batch import raw_snapshots
 from churnlens.session import run_folder
-from churnlens.sources import sinks
 
 MERGE_COLUMNS = [
     "record_id",
@@ -38,11 +37,11 @@ def customer_batch_merge(
 ) -> DataFrame:
     """Build the latest-record table from loads before a cutoff, then merge the later loads into it.
 
-    The table is written as a versioned dataset under ``table_root`` (a new
-    folder under the shared folder by default); the merge publishes a new
-    version in place of the old one. Merging the same rows again changes
-    nothing, and the result equals the latest record of every customer over
-    the whole input, for any cutoff.
+    The table is written under ``table_root`` (a new folder under the shared
+    folder by default); the merge adds the later loads as a delta and
+    publishes a new version. Merging the same rows again changes nothing,
+    and the result equals the latest record of every customer over the
+    whole input, for any cutoff.
     """
     raw = raw_snapshots(spark, sf_dir)
     if cutoff_micros is None:
@@ -52,9 +51,6 @@ def customer_batch_merge(
     rows = raw.select(*raw.columns)
     earlier = rows.where(before)
     later = rows.where(~before)
-    run_id = lt.write_version(lt.latest_records(earlier), root)
-    target = sinks.read_published(spark, root, lt.LATEST, "parquet", rows.schema, run_id)
-    merged = lt.merge_latest(target, later)
-    run_id = lt.write_version(merged, root)
-    result = sinks.read_published(spark, root, lt.LATEST, "parquet", rows.schema, run_id)
+    lt.write_table(spark, root, lt.latest_records(earlier))
+    result = lt.upsert(spark, root, later)
     return result.select(*MERGE_COLUMNS)

@@ -377,3 +377,75 @@ CUSTOMER_BATCH_MERGE_SQL = _with(TOKENS_CTE, DEDUP_CTE) + (
     "SELECT record_id, customer_id, loaded_at, churn_flag, tenure_months, monthly_charges, "
     "contract_type, senior_citizen FROM dedup"
 )
+
+
+def _grouped_history_sql() -> str:
+    """The segment extract per month end, with unreadable senior flags set aside."""
+    senior = (
+        f"CASE WHEN lower({_strip('senior_citizen')}) = 'true' THEN 1.0 "
+        f"WHEN lower({_strip('senior_citizen')}) = 'false' THEN 0.0 ELSE {_num('senior_citizen')} END"
+    )
+    typed = _TYPED_COLUMNS.replace("customer_id,", "as_of, customer_id,", 1)
+
+    def mode(c: str) -> str:
+        return (
+            f"(SELECT {c} FROM typed t2 WHERE t2.as_of = t.as_of AND {c} IS NOT NULL "
+            f"GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)"
+        )
+
+    return f"""WITH {TOKENS_CTE},
+months AS (SELECT DISTINCT date_trunc('month', loaded_at) + INTERVAL 1 MONTH AS as_of FROM subscriber_snapshots),
+snap AS (
+  SELECT m.as_of, t.* FROM tok t JOIN months m ON t.loaded_at < m.as_of
+  QUALIFY row_number() OVER (PARTITION BY m.as_of, t.customer_id ORDER BY t.record_id DESC) = 1
+),
+kept AS (
+  SELECT * FROM snap WHERE senior_citizen IS NOT NULL AND ({senior}) IS NOT NULL
+    AND ({senior}) > -129 AND ({senior}) < 128
+),
+typed AS (SELECT {typed} FROM kept),
+medians AS (
+  SELECT as_of,
+    quantile_cont(tenure_months, 0.5) AS med_tenure,
+    quantile_cont(monthly_charges, 0.5) AS med_charges,
+    quantile_cont(last_activity_days, 0.5) AS med_days
+  FROM typed GROUP BY as_of
+),
+modes AS (
+  SELECT DISTINCT t.as_of, {mode('contract_type')} AS mode_contract, {mode('payment_method')} AS mode_payment,
+    {mode('internet_service')} AS mode_internet
+  FROM typed t
+),
+imputed AS (
+  SELECT typed.as_of, {_IMPUTED_COLUMNS}
+  FROM typed JOIN medians USING (as_of) JOIN modes USING (as_of)
+),
+bounds AS (
+  SELECT as_of,
+    quantile_cont(tenure_months, 0.01) AS lo_tenure, quantile_cont(tenure_months, 0.99) AS hi_tenure,
+    quantile_cont(monthly_charges, 0.01) AS lo_charges, quantile_cont(monthly_charges, 0.99) AS hi_charges
+  FROM imputed GROUP BY as_of
+),
+clean AS (SELECT imputed.as_of, {_CLEAN_SELECT} FROM imputed JOIN bounds USING (as_of)),
+{CONTRACT_CTE},
+{FEATURES_CTE}
+SELECT as_of, {_ROUNDED}
+FROM (
+  SELECT as_of, {_KEYS},
+    CAST(count(customer_id) AS BIGINT) AS total_customers,
+    CAST(sum(churn_flag) AS BIGINT) AS churned_customers,
+    avg(churn_flag) AS churn_rate,
+    {_avg('tenure_months')} AS avg_tenure_months,
+    {_avg('monthly_charges')} AS avg_monthly_charges,
+    coalesce({_sum('monthly_charges')}, 0.0) AS total_monthly_revenue,
+    coalesce({_sum('monthly_revenue_at_risk')}, 0.0) AS revenue_at_risk,
+    {_avg('projected_clv')} AS avg_clv,
+    avg(churn_risk_score) AS avg_churn_risk_score,
+    avg(engagement_score) AS avg_engagement_score,
+    CAST(count(*) FILTER (WHERE churn_risk_score >= 60) AS BIGINT) AS high_risk_customers
+  FROM features GROUP BY as_of, {_KEYS}
+)
+ORDER BY as_of, {_KEYS}"""
+
+
+SEGMENT_EXTRACT_HISTORY_SQL = _grouped_history_sql()

@@ -43,3 +43,10 @@ def test_history_matches_sql_per_month(spark, data_root):
         )
         expected = con.execute(QUARANTINED_EXTRACT_SQL).fetchall()
         assert normalized(by_month[naive]) == normalized(expected), naive
+
+
+def test_history_matches_grouped_sql(spark, data_root):
+    from compare import assert_same_rows
+
+    sf_dir = data_root / "sf0.01"
+    assert_same_rows(history.segment_extract_history(spark, str(sf_dir)), q.SEGMENT_EXTRACT_HISTORY_SQL, sf_dir, ordered=True)

@@ -449,3 +449,26 @@ ORDER BY as_of, {_KEYS}"""
 
 
 SEGMENT_EXTRACT_HISTORY_SQL = _grouped_history_sql()
+
+
+def _dictionary_sql() -> str:
+    from churnlens.schema import COLUMN_DESCRIPTIONS, DETAIL_SCHEMA, SEGMENT_SCHEMA
+
+    rows = []
+    for dataset, schema in (("churn_tableau_extract", SEGMENT_SCHEMA), ("churn_high_risk_detail", DETAIL_SCHEMA)):
+        for i, f in enumerate(schema.fields, start=1):
+            text = COLUMN_DESCRIPTIONS.get(f.name, "").replace("'", "''")
+            rows.append(f"('{dataset}', '{f.name}', {i}, '{f.dataType.simpleString()}', '{text}')")
+    values = ",\n  ".join(rows)
+    return _with(*_FEATURE_CHAIN) + f""", detail AS (
+  SELECT * FROM features WHERE churn_risk_score >= 50
+  ORDER BY churn_risk_score DESC, customer_id ASC NULLS LAST LIMIT 10000
+)
+SELECT dataset, column_name, CAST(position AS INTEGER) AS position, column_type,
+  CAST((SELECT count(*) FROM detail) AS BIGINT) AS detail_rows, description
+FROM (VALUES
+  {values}
+) AS d(dataset, column_name, position, column_type, description)"""
+
+
+DATA_DICTIONARY_SQL = _dictionary_sql()

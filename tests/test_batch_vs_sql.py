@@ -43,6 +43,7 @@ CASES = {
     "risk_heatmap": (batch.risk_heatmap, q.RISK_HEATMAP_SQL),
     "segment_rollup": (batch.segment_rollup, q.SEGMENT_ROLLUP_SQL),
     "dashboard_kpis": (batch.dashboard_kpis, q.DASHBOARD_KPIS_SQL),
+    "data_dictionary": (batch.data_dictionary, q.DATA_DICTIONARY_SQL),
 }
 
 ORDERED = {"segment_extract", "top_k_risk", "high_risk_detail", "churn_rate_by_tenure"}

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import cleaning as cl
 from churnlens.operators import features as ft
 from churnlens.operators import quality as qo
 from churnlens.plans.batch import cleaning_run, deduped_records, raw_snapshots
@@ -81,20 +80,3 @@ def churn_by_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = cleaning_run(raw_snapshots(spark, sf_dir), keep=("source_file",))
     features = ft.customer_features(run.clean)
     return qo.churn_by_feed(features, read_export_files(spark, sf_dir))
-
-
-__all__ = [
-    "customer_snapshot_history",
-    "churn_flag_transitions",
-    "monthly_churn_trend",
-    "late_record_report",
-    "reload_duplicates",
-    "manifest_reconcile",
-    "raw_column_profile",
-    "customer_id_variants",
-    "file_header_check",
-    "file_quality_scorecard",
-    "senior_flag_quarantine",
-    "churn_by_feed",
-    "cl",
-]

@@ -188,7 +188,7 @@ def cleaning_statistics(typed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     group of those columns and the result has one row per group.
     """
     by = list(by)
-    hist = stage(value_histogram(typed, by).repartition(1), "value_histogram")
+    hist = stage(value_histogram(typed, by).repartition(1), "value_histogram").repartition(1)
     numeric = hist.where(F.col("txt").isNull()).select(*by, "name", "num", "n")
 
     counts = numeric.groupBy(*by, "name").agg(

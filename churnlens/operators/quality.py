@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import exact_sum, is_missing, parse_number, round_half_even, small_int_problem, strip_ws
+from churnlens.functions.time import utc_date, utc_month
 from churnlens.operators import cleaning as cl
 from churnlens.operators.features import canonical_contract
 from churnlens.schema import NUMERIC_COLUMNS, REQUIRED_COLUMNS
@@ -120,7 +121,7 @@ def monthly_churn_trend(raw: DataFrame) -> DataFrame:
         cl.missing_tokens(raw, ["customer_id", "churn_flag"])
         .where(F.col("customer_id").isNotNull())
         .select(
-            F.trunc(F.to_date("extracted_at"), "month").alias("month"),
+            utc_month("extracted_at").alias("month"),
             "customer_id",
             "record_id",
             churn_flag_value().alias("flag"),
@@ -142,7 +143,7 @@ def late_record_report(raw: DataFrame, threshold_hours: float = 24.0) -> DataFra
     records = raw.select("record_id", "loaded_at", "extracted_at").dropDuplicates(["record_id"])
     return (
         records.withColumn("_delay", delay_micros)
-        .groupBy(F.to_date("loaded_at").alias("load_date"))
+        .groupBy(utc_date("loaded_at").alias("load_date"))
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.count_if(F.col("_delay") > F.lit(int(threshold_hours * HOUR_MICROS))).alias("late_records"),

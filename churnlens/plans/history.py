@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions import small_int_problem
+from churnlens.functions.time import utc_midnight, utc_month
 from churnlens.operators import cleaning as cl
 from churnlens.operators import features as ft
 from churnlens.operators import segments as sg
@@ -35,7 +36,7 @@ from churnlens.sources.staging import stage
 def monthly_snapshots(raw: DataFrame) -> DataFrame:
     """``as_of`` plus the latest raw record of every customer loaded before it, tokens resolved."""
     keyed = cl.missing_tokens(raw, ["customer_id"])
-    month = F.trunc(F.to_date("loaded_at"), "month")
+    month = utc_month("loaded_at")
     per_month = keyed.groupBy("customer_id", month.alias("load_month")).agg(F.max("record_id").alias("record_id"))
     months = keyed.select(month.alias("as_of_month")).distinct()
     carried = per_month.join(F.broadcast(months), F.col("load_month") <= F.col("as_of_month"))
@@ -44,7 +45,7 @@ def monthly_snapshots(raw: DataFrame) -> DataFrame:
     return (
         latest.select("as_of_month", "record_id")
         .join(records, "record_id")
-        .withColumn("as_of", F.to_timestamp(F.add_months("as_of_month", 1)))
+        .withColumn("as_of", utc_midnight(F.add_months("as_of_month", 1)))
         .drop("as_of_month")
     )
 

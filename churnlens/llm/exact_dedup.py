@@ -65,7 +65,10 @@ def exact_duplicates(
     )
     alone = hashed.where("full is null").select("id", "carry", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     several = hashed.where("full is not null")
-    groups = several.groupBy("full").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+    # written first, so that Spark can split the rows of a group of any size in the join
+    groups = stage(
+        several.groupBy("full").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size")), "exact_dedup_groups"
+    )
     out = alone.unionByName(several.join(groups, "full").select("id", "carry", "keep_id", "group_size"))
     names = hashed.schema["carry"].dataType.names[1:]
     return out.select(

@@ -7,8 +7,9 @@ leaves a partition in which both sets are the same, and its content is a
 signature that both have. So no link is missed.
 
 Documents with equal sets are one node from the start. In each group of nodes
-that share a signature, the smallest is compared with all others; that joins
-most of what belongs together with as many comparisons as there are nodes.
+that share a signature, the one that shares most signatures overall is compared
+with all others; such a node is in the middle of its copies, so this joins most
+of what belongs together with as many comparisons as there are nodes.
 Only where a group still spans several components are its other pairs looked
 at, first by short sketches that can rule a link out, then by the whole sets.
 """
@@ -171,10 +172,12 @@ def similar_documents(
         members.select(F.explode("signatures").alias("signature"), "node")
         .withColumns({"first": F.min("node").over(group), "last": F.max("node").over(group)})
         .where("first < last")
-        .select("signature", "node", "first")
+        .select("signature", "node")
         .distinct(),
         "jaccard_groups",
     )
+    busy = shared.groupBy("node").agg(F.count("*").alias("n"))
+    middle = shared.join(busy, "node").groupBy("signature").agg(F.max(F.struct("n", "node"))["node"].alias("middle"))
     number = F.shiftrightunsigned("node", 64 - NUMBER_BITS).cast("int")
     wanted = np.zeros(1 << NUMBER_BITS, bool)
     wanted[[r[0] for r in shared.select(number).distinct().collect()]] = True
@@ -200,8 +203,14 @@ def similar_documents(
         texts.select("text").mapInArrow(read_sets, "node long, size long, elements binary, sketch binary").dropDuplicates(["node"]),
         "jaccard_sets",
     )
-    with_first = shared.where("first < node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = stage(verified(with_first, sets, percent), "jaccard_links")
+    with_middle = stage(
+        shared.join(middle, "signature")
+        .where("node != middle")
+        .select(F.least("node", "middle").alias("a"), F.greatest("node", "middle").alias("b"))
+        .distinct(),
+        "jaccard_pairs",
+    )
+    links = stage(verified(with_middle, sets, percent), "jaccard_links")
     found = components(links)
 
     # groups of more than two that still span several components; one of those with the same nodes
@@ -235,7 +244,7 @@ def similar_documents(
         .groupBy("signature", "i", "j")
         .applyInPandas(search, "a long, b long")
         .distinct()
-        .join(with_first, ["a", "b"], "left_anti")
+        .join(with_middle, ["a", "b"], "left_anti")
     )
     more = stage(verified(possible, sets, percent), "jaccard_links")
     if not more.isEmpty():

@@ -17,6 +17,7 @@ at, first by short sketches that can rule a link out, then by the whole sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from math import floor, log
 
 import numpy as np
@@ -50,9 +51,21 @@ class Bands:
         """Elements that can differ between linked sets whose sizes have this sum."""
         return sizes * (100 - self.percent) // (100 + self.percent)
 
-    def partitions(self, band: int) -> int:
+    @cache
+    def partitions(self, band: int) -> tuple[int, int]:
+        """Number of partitions for a band and the one below, and how many of them linked sets agree in.
+
+        There are so many that hardly any set leaves that many empty, if its
+        size allows.
+        """
         largest = floor(np.exp((band + 1) * self.width) + 1e-6)
-        return self.most_different(2 * largest) + 2
+        smallest = np.exp((band - 1) * self.width)
+        different = self.most_different(2 * largest)
+        for count in range(different + 2, 2 * different + 2):
+            empty = count * np.exp(-smallest / count)
+            if count - different > empty + 4 * empty**0.5:
+                return count, count - different
+        return different + 2, 2
 
 
 def set_node(elements: np.ndarray) -> int:
@@ -63,21 +76,21 @@ def set_node(elements: np.ndarray) -> int:
 def signatures(elements: np.ndarray, bands: Bands) -> np.ndarray:
     """One signature per partition, for the band of the set and for the one above.
 
-    Two linked sets agree in at least two partitions. So a set with at most
-    one empty partition needs no signature for it, which keeps sets that have
-    nothing but an empty partition in common apart.
+    A set with fewer empty partitions than linked sets agree in needs no
+    signatures for them, which keeps sets that have nothing but an empty
+    partition in common apart.
     """
     out = []
     own = bands.band(len(elements))
     for band in (own, own + 1):
-        count = bands.partitions(band)
+        count, agree = bands.partitions(band)
         spread = mix(elements + np.uint64(band))
         place = (spread % np.uint64(count)).astype(np.int64)
         sums = np.zeros(count, np.uint64)
         np.add.at(sums, place, mix(spread))
         filled = np.bincount(place, minlength=count) > 0
         found = mix(sums + mix(np.arange(count, dtype=np.uint64) + np.uint64(band << 32)))
-        out.append(found if (~filled).sum() > 1 else found[filled])
+        out.append(found if (~filled).sum() >= agree else found[filled])
     return np.concatenate(out).astype(np.int64)
 
 
@@ -155,27 +168,34 @@ def similar_documents(
             for text in batch.column("text").to_pylist():
                 elements = np.unique(shingle_hashes(words(text), width))
                 node = set_node(elements) if len(elements) else None
-                new = node is not None and node not in seen
-                seen.add(node)
+                if node is not None and node not in seen:
+                    seen.add(node)
+                    made = signatures(elements, bands)
+                    found.append((np.full(len(made), node), made))
                 sizes.append(len(elements))
                 nodes.append(node)
-                found.append(signatures(elements, bands) if new else None)
+            names = ["id", "size", "node", "signature"]
+            ids = batch.column("id")
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
-                ["id", "size", "node", "signatures"],
+                [ids, pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.nulls(len(ids), pa.int64())], names
             )
-
-    members = stage(texts.mapInArrow(sign, f"id {kind}, size long, node long, signatures array<long>"), "jaccard_members")
-
-    group = Window.partitionBy("signature")
-    shared = stage(
-        members.select(F.explode("signatures").alias("signature"), "node")
+            for start in range(0, len(found), 500):
+                node, made = (np.concatenate(x) for x in zip(*found[start : start + 500]))
+                none = pa.nulls(len(node), ids.type), pa.nulls(len(node), pa.int64())
+                yield pa.RecordBatch.from_arrays([*none, pa.array(node), pa.array(made)], names)
+
+    # rows of documents pass through the same shuffle, spread by a number of their own
+    group = Window.partitionBy("signature", "spread")
+    signed = stage(
+        texts.mapInArrow(sign, f"id {kind}, size long, node long, signature long")
+        .withColumn("spread", F.when(F.col("size").isNotNull(), F.xxhash64("id", "node")))
         .withColumns({"first": F.min("node").over(group), "last": F.max("node").over(group)})
-        .where("first < last")
-        .select("signature", "node")
-        .distinct(),
-        "jaccard_groups",
+        .where("size is not null or first < last")
+        .select("id", "size", "node", "signature"),
+        "jaccard_signatures",
     )
+    members = signed.where("size is not null").select("id", "size", "node")
+    shared = signed.where("size is null").select("signature", "node").distinct()
     busy = shared.groupBy("node").agg(F.count("*").alias("n"))
     middle = shared.join(busy, "node").groupBy("signature").agg(F.max(F.struct("n", "node"))["node"].alias("middle"))
     number = F.shiftrightunsigned("node", 64 - NUMBER_BITS).cast("int")

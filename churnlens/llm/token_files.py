@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,40 +40,73 @@ MAX_BITS = 18
 # -- encoding texts -----------------------------------------------------------
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte.
+
+    Visible Latin-1 characters stand for themselves, all other bytes for the
+    characters from code point 256 on.
+    """
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
 class PieceIds(dict):
     """Ids of pieces of text as packed 32-bit integers, for a byte-level vocabulary.
 
     Such a vocabulary always starts a new token where white space follows
     another character, so a text's ids are those of its words, each with the
-    one space or line break before it. ``learn`` encodes new words together;
-    at most ``capacity`` are kept.
+    one space or line break before it. New words are encoded together; at most
+    ``capacity`` are kept. Words of letters alone need no further splitting,
+    so the tokenizer's model gets them as they are; that takes a third of the
+    time.
     """
 
     def __init__(self, tokenizer, capacity: int = 600_000):
         super().__init__()
+        import tokenizers
+
         self.tokenizer = tokenizer
         self.capacity = capacity
-        self.between = self._encode(["\t"])[0]
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        self.signs = dict(zip(".,", self._encode([".", ","])))
+        vocabulary = tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # bytes of each token
+        self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self.plain = tokenizers.Tokenizer(tokenizer.model)
+        self.plain.pre_tokenizer = tokenizers.pre_tokenizers.CharDelimiterSplit("\t")
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4") for x in found]
+        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
     def learn(self, pieces: set[str]) -> None:
         new = [p for p in pieces if p not in self]
         if len(self) + len(new) > self.capacity:
             self.clear()
-            new = list(pieces)
-        if not new:
-            return
-        ids = self._encode(["\t".join(new)])[0]
-        ends = np.append(np.flatnonzero(ids == self.between[0]), len(ids))
-        packed, start = ids.tobytes(), 0
-        if len(self.between) != 1 or len(ends) != len(new):
-            raise ValueError("this vocabulary doesn't keep a tab apart from the words beside it")
-        for piece, end in zip(new, ends.tolist()):
-            self[piece] = packed[4 * start : 4 * end]
-            start = end + 1
+            new = pieces
+        stems = {p[:-1] if p[-1:] in (".", ",") else p for p in new}
+        words = [p for p in stems if p not in self and (p[1:] if p[:1] == " " else p).isalpha()]
+        if words:
+            spelled = "\t".join(words).encode().decode("latin-1").translate({**BYTE_LETTERS, 9: "\t"})
+            ids = np.array(self.plain.encode_batch_fast([spelled])[0].ids, dtype="<u4")
+            last = np.cumsum([len(word.encode()) for word in words])
+            ends = (np.searchsorted(np.cumsum(self.sizes[ids]), last) + 1) * 4
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(words, ends.tolist()):
+                self[word] = packed[start:end]
+                start = end
+        rest = []
+        for piece in new:
+            if piece in self:
+                continue
+            stem = piece[:-1]
+            if piece[-1:] in (".", ",") and stem in self and stem[-1:].isalpha():
+                self[piece] = self[stem] + self.signs[piece[-1]]
+            else:
+                rest.append(piece)
+        self.update(zip(rest, self._encode(rest)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text, the same as the tokenizer gives for the whole text."""
@@ -91,15 +125,17 @@ class PieceIds(dict):
                 del split[i]
         self.learn(set().union(*split.values()))
         out = {i: b"".join(map(self.__getitem__, pieces)) for i, pieces in split.items()}
-        out.update(zip(whole, (ids.tobytes() for ids in self._encode([texts[i] for i in whole]))))
+        out.update(zip(whole, self._encode([texts[i] for i in whole])))
         return [out[i] for i in range(len(texts))]
 
 
-def _tokenizer(path: str):
+@cache
+def _pieces(path: str) -> PieceIds:
+    """The pieces that a Python worker knows, kept from one task to the next."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     import tokenizers
 
-    return tokenizers.Tokenizer.from_file(path)
+    return PieceIds(tokenizers.Tokenizer.from_file(path))
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int | None, id_col: str, text_col: str) -> DataFrame:
@@ -107,7 +143,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int | None, id_co
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceIds(_tokenizer(tokenizer_path))
+        pieces = _pieces(tokenizer_path)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)

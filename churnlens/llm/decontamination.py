@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.words import LOWER_ALNUM, words
+from churnlens.llm.words import LOWER_ALNUM, small, words
 from churnlens.sources.tables import read_table
 
 #: Words of benchmark items that one pass over the documents looks for.
@@ -52,7 +52,7 @@ def word_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> Counter:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, found = wanted.value, Counter()
-        for batch in batches:
+        for batch in small(batches):
             for text in batch.column("text").to_pylist():
                 found.update(filter(known.__contains__, words(text, LOWER_ALNUM)))
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
@@ -125,7 +125,7 @@ def benchmark_hits(
 
         def find(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = shared.value["index"]
-            for batch in batches:
+            for batch in small(batches):
                 columns = {name: batch.column(name).to_pylist() for name in ("text", "hits", "items")}
                 sizes, hits, items = [], [], []
                 for text, before, named in zip(*columns.values()):

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import components
-from churnlens.llm.words import mix, shingle_hashes, words
+from churnlens.llm.words import mix, shingle_hashes, small, words
 from churnlens.sources.staging import stage
 from churnlens.sources.tables import read_table
 
@@ -126,7 +126,7 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     joined = joined.join(sets.select(F.col("node").alias("b"), F.col("elements").alias("right")), "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             keep = []
             for left, right in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist()):
                 left, right = np.frombuffer(left, "<u8"), np.frombuffer(right, "<u8")
@@ -163,7 +163,7 @@ def similar_documents(
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task share one list of signatures
-        for batch in batches:
+        for batch in small(batches):
             sizes, nodes, found = [], [], []
             for text in batch.column("text").to_pylist():
                 elements = np.unique(shingle_hashes(words(text), width))
@@ -205,7 +205,7 @@ def similar_documents(
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, seen = np.unpackbits(wanted.value), set()
-        for batch in batches:
+        for batch in small(batches):
             rows = []
             for text in batch.column("text").to_pylist():
                 elements = np.unique(shingle_hashes(words(text), width))

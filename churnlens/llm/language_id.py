@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.llm.words import small
 from churnlens.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -175,14 +176,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     found = rows.select("doc", "text", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                part = batch.slice(start, 2000)
-                languages, scores = shared.value.predict(part.column("text").to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc"), part.column("text"), pa.array(languages), pa.array(scores)],
-                    ["doc", "text", "lang_pred", "score"],
-                )
+        for batch in small(batches):
+            languages, scores = shared.value.predict(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc"), batch.column("text"), pa.array(languages), pa.array(scores)],
+                ["doc", "text", "lang_pred", "score"],
+            )
 
     return found.mapInArrow(predict, found.schema)
 

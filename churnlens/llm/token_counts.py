@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.llm.words import small
 from churnlens.sources.tables import read_table
 
 SPACE = "▁"
@@ -122,7 +123,7 @@ def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
         if any(SPACE in piece.lstrip(SPACE) for piece in ranks):
             raise ValueError("a piece of this vocabulary joins words; they can't be counted one by one")
         counts = PieceCounter(ranks)
-        for batch in batches:
+        for batch in small(batches):
             texts = batch.column("text").to_pylist()
             sizes = pa.array([len((t or "").encode()) for t in texts], pa.int64())
             tokens = pa.array([text_tokens(t, counts) for t in texts], pa.int64())

@@ -73,19 +73,28 @@ def round_half_even(c: str | Column, digits: int) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
-# Exact, order-independent sums of money and other double measures: each
-# value is read as a decimal with 12 places, so partition order cannot
-# change a total or flip a rounding tie, and reruns give identical results.
+# Exact, order-independent sums of money and other double measures: what a
+# value has below 2**40 is read as a decimal with 12 places, so partition order
+# cannot change a total or flip a rounding tie, and reruns give identical results.
 EXACT_DECIMAL = "decimal(38,12)"
+LARGE = float(2**40)
 
 
 def exact_sum(c: str | Column) -> Column:
-    """Sum of a double column computed in decimal, returned as double; null if all null."""
-    return F.sum(_col(c).cast(EXACT_DECIMAL)).cast("double")
+    """Sum of a double column, returned as double; null if all null.
+
+    Each value is split into a multiple of 2**40, summed as a double, and the
+    rest, summed as a decimal. Multiples add up without rounding until their
+    sum passes 2**93, so no finite value is too large and ordinary sums are
+    exact.
+    """
+    value = _col(c)
+    rest = value % F.lit(LARGE)
+    return F.sum(rest.cast(EXACT_DECIMAL)).cast("double") + F.sum(value - rest)
 
 
 def exact_avg(c: str | Column) -> Column:
-    """Mean of a double column: the exact decimal sum as a double, divided by the count.
+    """Mean of a double column: the exact sum as a double, divided by the count.
 
     Null when every value is null. Only the final division is in binary
     floating point, so the result does not depend on partition order.

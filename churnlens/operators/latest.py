@@ -23,12 +23,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnlens.operators import cleaning as cl
 from churnlens.session import new_run_id
+from churnlens.sources.tables import is_missing_path
 
 COMPACT_EVERY = 8
 
@@ -65,7 +67,9 @@ def read_state(spark: SparkSession, root: str) -> TableState:
     try:
         lines = spark.read.text(f"{root.rstrip('/')}/_state")
         newest = lines.agg(F.max("version").alias("v")).first()["v"]
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return TableState()
     if newest is None:
         return TableState()

@@ -100,7 +100,7 @@ def train_churn_model(features: DataFrame) -> TrainedChurnModel:
     holdout = data.where(F.col("_holdout"))
     model = churn_pipeline().fit(train)
     evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC"
+        rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0
     )
     auc = evaluator.evaluate(model.transform(holdout))
     spark = features.sparkSession
@@ -129,7 +129,7 @@ def customer_clusters(features: DataFrame, k: int = 6) -> DataFrame:
     """Behavioural clusters from tenure, charges, inactivity, products and engagement.
 
     Inputs are standardised so no single unit dominates; each customer gets
-    a cluster number and the clusters are labelled by size order.
+    a cluster number, which has no order.
     """
     cols = ["tenure_months", "monthly_charges", "last_activity_days", "num_products", "engagement_score"]
     data = features.withColumns({f"_k_{c}": F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cols})
@@ -179,7 +179,8 @@ def fit_rule_weights(features: DataFrame) -> DataFrame:
     rule; negative coefficients become 0 and the rest are scaled to sum to
     100, so any customer's score still lies in 0..100. Returns one row per
     rule with its current and fitted weight and the coefficient, plus the
-    rule's prevalence and the churn rate among customers it fires for.
+    rule's prevalence and the churn rate among customers it fires for, null if
+    there are none.
     """
     indicators = rule_indicators()
     names = list(indicators)
@@ -199,7 +200,7 @@ def fit_rule_weights(features: DataFrame) -> DataFrame:
     )
     stats = data.agg(
         *[F.avg(n).alias(f"{n}__share") for n in names],
-        *[(F.sum(F.col(n) * F.col("label")) / F.sum(n)).alias(f"{n}__rate") for n in names],
+        *[F.try_divide(F.sum(F.col(n) * F.col("label")), F.sum(n)).alias(f"{n}__rate") for n in names],
     )
     entries = [
         F.struct(F.lit(n).alias("rule"), F.col(f"{n}__share").alias("prevalence"), F.col(f"{n}__rate").alias("churn_rate_when_fired"))

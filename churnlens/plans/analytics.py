@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from churnlens.operators import model as mo
 from churnlens.plans.batch import cleaning_run, features_of, raw_snapshots
 from churnlens.schema import DETAIL_COLUMNS
 from churnlens.session import new_run_id, shared_folder
-from churnlens.sources.tables import read_export_files
+from churnlens.sources.tables import is_missing_path, read_export_files
 
 
 # -- approximate statistics ---------------------------------------------------
@@ -72,7 +73,9 @@ def _save_model(model: PipelineModel, root: str) -> str:
 def _latest_model(spark: SparkSession, root: str) -> PipelineModel | None:
     try:
         row = spark.read.text(f"{root}/_published").agg(F.max("value").alias("run")).first()
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
     if row is None or row["run"] is None:
         return None

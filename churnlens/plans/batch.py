@@ -44,8 +44,8 @@ from churnlens.sources.tables import read_snapshots
 class CleaningRun:
     """The frames of one cleaning pass, for jobs that stop part way.
 
-    ``parsed`` holds the deduplicated rows with flag and numbers parsed and
-    the senior-citizen value still as text; ``typed`` adds its strict cast.
+    ``parsed`` holds the deduplicated rows with flag and numbers parsed;
+    ``typed`` has the strict cast of the senior-citizen value as well.
     The statistics are computed on first use.
     """
 
@@ -73,17 +73,23 @@ def raw_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     return require_columns(read_snapshots(spark, sf_dir))
 
 
-def cleaning_run(raw: DataFrame, staged: bool = True, keep: tuple[str, ...] = ()) -> CleaningRun:
+def cleaning_run(
+    raw: DataFrame,
+    staged: bool = True,
+    keep: tuple[str, ...] = (),
+    strict: bool = True,
+) -> CleaningRun:
     """Dedup and parse once; the statistics are derived on first use.
 
     With ``staged`` the deduplicated, parsed rows are written to the shared
     folder first, so the statistics and the row transforms read one table
     instead of each recomputing the dedup shuffle. The senior-citizen value
-    is kept as text there; its strict cast is applied lazily, so only jobs
-    that read it can fail on it. ``keep`` names raw columns of the surviving
-    record (such as ``source_file``) to carry through.
+    is cast before that write, so a surviving value that cannot be read fails
+    the job whatever columns it returns. With ``strict`` false it stays text
+    until it is read, for jobs on other columns. ``keep`` names raw columns of
+    the surviving record (such as ``source_file``) to carry through.
     """
-    return replace(cleaning_of_latest(deduped_records(raw), staged=staged, keep=keep), raw=raw)
+    return replace(cleaning_of_latest(deduped_records(raw), staged=staged, keep=keep, strict=strict), raw=raw)
 
 
 def cleaning_of_latest(
@@ -91,6 +97,7 @@ def cleaning_of_latest(
     staged: bool = True,
     keep: tuple[str, ...] = (),
     quarantine: bool = False,
+    strict: bool = True,
 ) -> CleaningRun:
     """Cleaning pass over rows that are already one latest record per customer.
 
@@ -100,9 +107,11 @@ def cleaning_of_latest(
     parsed = cl.coerce_numeric(cl.normalize_flag(deduped.select(*REQUIRED_COLUMNS, *keep)))
     if quarantine:
         parsed = parsed.where(small_int_problem("senior_citizen").isNull())
-    if staged:
-        parsed = stage(parsed, "parsed_customers")
-    typed = cl.strict_int_cast(parsed)
+    if staged and strict:
+        typed = parsed = stage(cl.strict_int_cast(parsed), "parsed_customers")
+    else:
+        parsed = stage(parsed, "parsed_customers") if staged else parsed
+        typed = cl.strict_int_cast(parsed)
     return CleaningRun(raw=deduped, deduped=deduped, parsed=parsed, typed=typed, keep=tuple(keep))
 
 
@@ -163,27 +172,27 @@ def strict_int_cast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def impute_median(spark: SparkSession, sf_dir: str) -> DataFrame:
-    run = cleaning_run(raw_snapshots(spark, sf_dir))
+    run = cleaning_run(raw_snapshots(spark, sf_dir), strict=False)
     return run.imputed.select("customer_id", *MEDIAN_COLUMNS)
 
 
 def impute_derived(spark: SparkSession, sf_dir: str) -> DataFrame:
-    run = cleaning_run(raw_snapshots(spark, sf_dir))
+    run = cleaning_run(raw_snapshots(spark, sf_dir), strict=False)
     return run.imputed.select("customer_id", "total_charges")
 
 
 def impute_mode(spark: SparkSession, sf_dir: str) -> DataFrame:
-    run = cleaning_run(raw_snapshots(spark, sf_dir))
+    run = cleaning_run(raw_snapshots(spark, sf_dir), strict=False)
     return run.imputed.select("customer_id", *MODE_COLUMNS)
 
 
 def impute_constant(spark: SparkSession, sf_dir: str) -> DataFrame:
-    run = cleaning_run(raw_snapshots(spark, sf_dir))
+    run = cleaning_run(raw_snapshots(spark, sf_dir), strict=False)
     return run.imputed.select("customer_id", *CONSTANT_FILL_COLUMNS)
 
 
 def winsorize(spark: SparkSession, sf_dir: str) -> DataFrame:
-    run = cleaning_run(raw_snapshots(spark, sf_dir))
+    run = cleaning_run(raw_snapshots(spark, sf_dir), strict=False)
     return run.clean.select("customer_id", "tenure_months", "monthly_charges")
 
 
@@ -194,7 +203,7 @@ def clean_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fifteen rows describing what cleaning removed, filled and clamped."""
-    run = cleaning_run(raw_snapshots(spark, sf_dir))
+    run = cleaning_run(raw_snapshots(spark, sf_dir), strict=False)
     return audit_ops.cleaning_audit(run.raw, run.stats)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def middle_load_time(raw: DataFrame):
 def customer_batch_merge(
     spark: SparkSession,
     sf_dir: str,
-    cutoff_micros: int | None = None,
+    cutoff: datetime | None = None,
     table_root: str | None = None,
 ) -> DataFrame:
     """Build the latest-record table from loads before a cutoff, then merge the later loads into it.
@@ -44,10 +46,9 @@ def customer_batch_merge(
     whole input, for any cutoff.
     """
     raw = raw_snapshots(spark, sf_dir)
-    if cutoff_micros is None:
-        cutoff_micros = middle_load_time(raw)
+    limit = F.lit(middle_load_time(raw)) if cutoff is None else F.unix_micros(F.lit(cutoff))
     root = table_root or run_folder(spark, "latest_records")
-    before = F.unix_micros("loaded_at") < F.lit(cutoff_micros)
+    before = F.unix_micros("loaded_at") < limit
     rows = raw.select(*raw.columns)
     earlier = rows.where(before)
     later = rows.where(~before)

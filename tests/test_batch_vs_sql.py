@@ -81,7 +81,9 @@ def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     assert_same_rows(job(spark, str(sf_dir)), sql, sf_dir)
 
 
-@pytest.mark.parametrize("name", ["strict_int_cast", "clean_customers", "segment_extract"])
+@pytest.mark.parametrize(
+    "name", ["strict_int_cast", "clean_customers", "tenure_bands", "revenue_at_risk", "high_risk_detail", "segment_extract"]
+)
 def test_unreadable_surviving_flag_fails(spark, data_root, name):
     job, _ = CASES[name]
     with pytest.raises(Exception, match="senior_citizen"):

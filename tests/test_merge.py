@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,17 +12,17 @@ from churnlens.plans import batch_sql as q
 from churnlens.plans import merge
 from compare import assert_same_rows
 
-MICROS = {
-    "early": 1_735_776_000_000_000,  # 2025-01-02, before every load
-    "late": 1_782_864_000_000_000,  # 2026-07-01, after every load
+CUTOFFS = {
+    None: None,
+    "early": datetime(2025, 1, 1, tzinfo=timezone.utc),  # before every load
+    "late": datetime(2026, 7, 2, tzinfo=timezone.utc),  # after every load
 }
 
 
 @pytest.mark.parametrize("cutoff", [None, "early", "late"])
 def test_merge_equals_keep_last(spark, data_root, cutoff, tmp_path):
     sf_dir = data_root / "sf0.001"
-    micros = MICROS.get(cutoff) if cutoff else None
-    result = merge.customer_batch_merge(spark, str(sf_dir), micros, str(tmp_path / "table"))
+    result = merge.customer_batch_merge(spark, str(sf_dir), CUTOFFS[cutoff], str(tmp_path / "table"))
     assert_same_rows(result, q.CUSTOMER_BATCH_MERGE_SQL, sf_dir)
 
 

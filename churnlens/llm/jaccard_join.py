@@ -34,7 +34,7 @@ from churnlens.sources.tables import read_table
 #: Nodes of one group that a task compares with as many others at a time.
 BLOCK = 1000
 #: Bits of the numbers by which the second read knows the nodes it needs.
-NUMBER_BITS = 20
+NUMBER_BITS = 22
 
 
 class Bands:
@@ -198,13 +198,20 @@ def similar_documents(
     shared = signed.where("size is null").select("signature", "node").distinct()
     busy = shared.groupBy("node").agg(F.count("*").alias("n"))
     middle = shared.join(busy, "node").groupBy("signature").agg(F.max(F.struct("n", "node"))["node"].alias("middle"))
-    number = F.shiftrightunsigned("node", 64 - NUMBER_BITS).cast("int")
-    wanted = np.zeros(1 << NUMBER_BITS, bool)
-    wanted[[r[0] for r in shared.select(number).distinct().collect()]] = True
-    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+    # a bitmap of fixed size, made by Spark, marks the numbers of the nodes whose sets are needed
+    number = F.shiftrightunsigned("node", 64 - NUMBER_BITS) + 1
+    marks = (
+        shared.select(number.alias("number")).distinct()
+        .groupBy(F.bitmap_bucket_number("number").alias("part"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits"))
+    )
+    wanted = np.zeros(1 << (NUMBER_BITS - 3), np.uint8)
+    for part, bits in marks.collect():
+        wanted[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    wanted = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, seen = np.unpackbits(wanted.value), set()
+        numbers, seen = np.unpackbits(wanted.value, bitorder="little"), set()
         for batch in small(batches):
             rows = []
             for text in batch.column("text").to_pylist():

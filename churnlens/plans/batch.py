@@ -304,9 +304,15 @@ def high_risk_detail(spark: SparkSession, sf_dir: str, top_n: int = dt.DEFAULT_T
     return dt.high_risk_detail(_features(spark, sf_dir), top_n)
 
 
-def data_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
+def data_dictionary(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish both extracts with the dictionary as a text file beside them; returns the dictionary."""
+    out = _output_dir(spark, output_dir, "data_dictionary")
     features = _features(spark, sf_dir)
-    return dd.data_dictionary(sg.segment_extract(features), dt.high_risk_detail(features))
+    run_id = export_extracts(sg.segment_extract(features), dt.high_risk_detail(features), out)
+    return dd.data_dictionary(
+        sinks.read_published(spark, out, SEGMENT_DATASET, "parquet", SEGMENT_SCHEMA, run_id),
+        sinks.read_published(spark, out, DETAIL_DATASET, "parquet", DETAIL_SCHEMA, run_id),
+    )
 
 
 # -- sinks and the whole job --------------------------------------------------

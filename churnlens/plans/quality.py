@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import features as ft
 from churnlens.operators import quality as qo
-from churnlens.plans.batch import cleaning_run, deduped_records, raw_snapshots
+from churnlens.plans.batch import cleaning_of_latest, cleaning_run, deduped_records, raw_snapshots
+from churnlens.session import shared_folder
+from churnlens.sources import sinks
 from churnlens.sources.staging import stage
 from churnlens.sources.tables import read_export_files
 
@@ -70,9 +72,20 @@ def file_quality_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
     return qo.file_quality_scorecard(read_export_files(spark, sf_dir), raw_snapshots(spark, sf_dir))
 
 
-def senior_flag_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Surviving records whose senior-citizen value cannot be read, set aside with a reason."""
-    return qo.senior_flag_quarantine(deduped_records(raw_snapshots(spark, sf_dir)))
+def senior_flag_quarantine(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Set aside surviving records whose senior-citizen value cannot be read, and clean the others.
+
+    Publishes the tables ``quarantined_customers``, which is returned, and
+    ``clean_customers``.
+    """
+    out = output_dir or f"{shared_folder(spark)}/senior_flag_quarantine"
+    latest = stage(deduped_records(raw_snapshots(spark, sf_dir)), "latest_records")
+    tables = {
+        "quarantined_customers": qo.senior_flag_quarantine(latest),
+        "clean_customers": cleaning_of_latest(latest, quarantine=True).clean,
+    }
+    run_id = sinks.publish(tables, out, formats=("parquet",))
+    return sinks.read_published(spark, out, "quarantined_customers", "parquet", None, run_id)
 
 
 def churn_by_feed(spark: SparkSession, sf_dir: str) -> DataFrame:

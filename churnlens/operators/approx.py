@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.operators.cleaning import LOWER_Q, UPPER_Q, clamp
+from churnlens.operators.cleaning import LOWER_Q, UPPER_Q
 from churnlens.schema import CLAMP_COLUMNS, MEDIAN_COLUMNS
 
 # 1 / ACCURACY is the rank error of percentile_approx: 0.0001 here.
@@ -67,18 +67,6 @@ def approx_clamp_bounds(imputed: DataFrame, columns=CLAMP_COLUMNS, accuracy: int
     return counted.select(F.inline(F.array(*entries)))
 
 
-def approx_clamp(imputed: DataFrame, bounds: DataFrame, columns=CLAMP_COLUMNS) -> DataFrame:
-    """Clamp ``columns`` to approximate bounds from :func:`approx_clamp_bounds`."""
-    wide = bounds.groupBy().agg(
-        *[F.max(F.when(F.col("column_name") == c, F.col("lower"))).alias(f"{c}__lo") for c in columns],
-        *[F.max(F.when(F.col("column_name") == c, F.col("upper"))).alias(f"{c}__hi") for c in columns],
-    )
-    out = imputed.crossJoin(F.broadcast(wide)).withColumns(
-        {c: clamp(F.col(c), F.col(f"{c}__lo"), F.col(f"{c}__hi")) for c in columns}
-    )
-    return out.drop(*[f"{c}__lo" for c in columns], *[f"{c}__hi" for c in columns])
-
-
 def approx_distinct_customers(raw: DataFrame, files: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Approximate distinct customer ids per delivery feed and overall (feed ``ALL``), with exact row counts.
 

@@ -8,17 +8,16 @@ bounds over the median-filled values.
 All statistics come from one distributed *value histogram* of the
 deduplicated rows: ``(column, value) -> count`` built with a partial
 (map-side) aggregation. Medians, modes, fill counts, percentile bounds and
-clamp counts are derived from that small table, so the large input is
-scanned once for statistics and no task ever holds more than one column's
-distinct values. The statistics land in a one-row DataFrame that is
-broadcast to the rows.
+clamp counts are derived from that table, so the large input is scanned once
+for statistics. The few numbers and texts found are constants in the plans
+that clean the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import (
@@ -102,169 +101,160 @@ def parse_types(df: DataFrame, strict: bool = True) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def value_histogram(typed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, name, num, txt, n)``: how often each value occurs, per statistics column (and group).
+def statistics_inputs(columns: Sequence[str]) -> list[str]:
+    """The columns whose statistics cleaning needs in order to return ``columns``."""
+    wanted = set(columns)
+    if "total_charges" in wanted:
+        wanted |= {"tenure_months", "monthly_charges"}
+    return [c for c in (*MEDIAN_COLUMNS, *MODE_COLUMNS) if c in wanted]
 
-    Median columns contribute their parsed numbers, mode columns their raw
-    text, and ``total_charges`` only whether it is present (0.0) or not
-    (null), which is all its fill count needs. Built with a map-side partial
-    aggregation, so a hot value is combined before the shuffle.
+
+def value_histogram(typed: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``(*by, name, num, txt, n)``: how often each value of ``columns`` occurs (per group).
+
+    Numeric columns contribute their parsed numbers, mode columns their raw
+    text. ``total_charges`` only counts as present (0.0) or not (null), which is
+    all its fill count needs. Built with a map-side partial aggregation, so a
+    hot value is combined before the shuffle.
     """
-    def entry(name: str, num: Column, txt: Column) -> Column:
+    def entry(name: str) -> Column:
+        num = txt = F.lit(None)
+        if name in MODE_COLUMNS:
+            txt = F.col(name)
+        elif name == "total_charges":
+            num = F.when(F.col(name).isNotNull(), F.lit(0.0))
+        else:
+            num = F.col(name)
         return F.struct(F.lit(name).alias("name"), num.cast("double").alias("num"), txt.cast("string").alias("txt"))
 
-    no_num = F.lit(None).cast("double")
-    no_txt = F.lit(None).cast("string")
-    entries = [entry(c, F.col(c), no_txt) for c in MEDIAN_COLUMNS]
-    entries.append(entry("total_charges", F.when(F.col("total_charges").isNotNull(), F.lit(0.0)), no_txt))
-    entries += [entry(c, no_num, F.col(c)) for c in MODE_COLUMNS]
     return (
-        typed.select(*by, F.inline(F.array(*entries)))
+        typed.select(*by, F.inline(F.array(*map(entry, columns))))
         .groupBy(*by, "name", "num", "txt")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
-def rank_histogram(hist: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add running counts to a value histogram ``(name, num, n)`` of non-null values.
+def rank_histogram(hist: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The non-null values with ``upto``, how many values of their column are not above them.
 
-    ``since`` and ``upto`` bound the 0-based positions a value occupies in its
-    column's sorted order, and ``m`` is the column's value count. Only
-    distinct values move, never rows; one window pass serves every quantile.
+    ``slice`` numbers the ranges of values that ``hist`` was cut into. Running
+    counts are taken within a slice and start from the sum of the slices
+    before it, so no task holds all values of a column.
     """
-    by_name = Window.partitionBy(*by, "name")
-    running = by_name.orderBy("num").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = hist.where(F.col("num").isNotNull()).select(*keys, "slice", "num", "n")
+    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        values.groupBy(*keys, "slice")
+        .agg(F.sum("n").alias("in_slice"))
+        .select(*keys, "slice", F.coalesce(F.sum("in_slice").over(earlier), F.lit(0)).alias("start"))
+    )
+    running = Window.partitionBy(*keys, "slice").orderBy("num").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        hist.where(F.col("num").isNotNull())
-        .withColumn("upto", F.sum("n").over(running))
-        .withColumn("since", F.col("upto") - F.col("n"))
-        .withColumn("m", F.sum("n").over(by_name))
+        values.withColumn("upto", F.sum("n").over(running))
+        .join(starts, [*keys, "slice"])
+        .withColumn("upto", F.col("start") + F.col("upto"))
+        .drop("slice", "start")
     )
 
 
-def quantile_from_ranks(p: float) -> Column:
-    """Aggregate over a ranked histogram giving the exact interpolated p-quantile.
+def quantile_from_ranks(p: float, count: str, filled: bool = False) -> Column:
+    """Aggregate over ranked values giving the exact interpolated p-quantile.
 
     For the ``m`` values of a column sorted as v0..v(m-1) the quantile sits at
-    ``h = p(m-1)`` and equals ``v[floor h] + (h - floor h) * (v[floor h + 1] - v[floor h])``;
-    the two order statistics are the values whose position range covers the
-    two indices.
+    ``h = p(m-1)`` and equals ``v[floor h] + (h - floor h) * (v[floor h + 1] - v[floor h])``.
+    ``count`` names the column with ``m``. With ``filled`` the ``missing``
+    values count as equal to ``median``, which moves the ranks from there on.
     """
-    h = F.lit(float(p)) * (F.col("m") - F.lit(1))
+    h = F.lit(float(p)) * (F.col(count) - F.lit(1))
     lo = F.floor(h)
-    hi = F.least(lo + F.lit(1), F.col("m") - F.lit(1))
-    v_lo = F.max(F.when((F.col("since") <= lo) & (lo < F.col("upto")), F.col("num")))
-    v_hi = F.max(F.when((F.col("since") <= hi) & (hi < F.col("upto")), F.col("num")))
-    frac = F.max(h - lo)
-    return v_lo + frac * (v_hi - v_lo)
-
-
-def order_statistic_quantiles(hist: DataFrame, probabilities: Sequence[float]) -> DataFrame:
-    """Exact interpolated quantiles per column from a value histogram ``(name, num, n)``.
+    hi = F.least(lo + F.lit(1), F.col(count) - F.lit(1))
+
+    def value_at(position: Column) -> Column:
+        if not filled:
+            return F.min(F.when(F.col("upto") > position, F.col("num")))
+        upto = F.col("upto") + F.when(F.col("num") >= F.col("median"), F.col("missing")).otherwise(F.lit(0))
+        fills_upto = F.max(F.when(F.col("num") <= F.col("median"), F.col("upto"))) + F.max("missing")
+        return F.least(
+            F.min(F.when(upto > position, F.col("num"))),
+            F.when(fills_upto > F.max(position), F.max("median")),
+        )
 
-    Returns ``(name, p, value)``; a column with no values has no row.
-    """
-    ranked = rank_histogram(hist)
-    aggs = [quantile_from_ranks(p).alias(f"q{i}") for i, p in enumerate(probabilities)]
-    wide = ranked.groupBy("name").agg(*aggs)
-    entries = [F.struct(F.lit(float(p)).alias("p"), F.col(f"q{i}").alias("value")) for i, p in enumerate(probabilities)]
-    return wide.select("name", F.inline(F.array(*entries)))
+    return value_at(lo) + F.max(h - lo) * (value_at(hi) - value_at(lo))
 
 
-def cleaning_statistics(typed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row holding every statistic cleaning needs, over the deduplicated rows.
+def cleaning_statistics(
+    typed: DataFrame,
+    by: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
+    bounds: bool = True,
+    counts: bool = True,
+) -> DataFrame:
+    """One row holding the statistics cleaning needs, over the deduplicated rows.
 
     Columns (all prefixed ``_stat_``): ``rows``; per median column
     ``<c>_missing`` and ``<c>_median``; ``total_charges_missing``; per mode
-    column ``<c>_mode``; per clamped column ``<c>_lower``, ``<c>_upper`` and
-    ``<c>_clamped``. Percentile bounds are taken over median-filled values,
-    which the histogram gives by adding the fill count at the median.
-
-    The histogram is aggregated across all tasks first and written once to
-    the shared folder, so each statistic below reads that small table
-    instead of rescanning the rows. Its size is bounded by each column's
-    distinct values, not by the row count; the windows and aggregates over
-    it run in a single partition. With ``by``, every statistic is taken per
-    group of those columns and the result has one row per group.
+    column ``<c>_mode``; with ``bounds``, per clamped column ``<c>_lower`` and
+    ``<c>_upper``, taken over median-filled values; with ``counts``,
+    ``<c>_clamped`` as well. ``columns`` limits the work to some median and
+    mode columns, as ``statistics_inputs`` names them.
+
+    The rows are read once, into a histogram of distinct values that is cut
+    into ranges of values and written to the shared folder. All statistics come
+    from there, and no task holds more than some ranges of it. With ``by``,
+    every statistic is taken per group of those columns and the result has one
+    row per group.
     """
-    by = list(by)
-    hist = stage(value_histogram(typed, by).repartition(1), "value_histogram").repartition(1)
-    numeric = hist.where(F.col("txt").isNull()).select(*by, "name", "num", "n")
-
-    counts = numeric.groupBy(*by, "name").agg(
+    keys = [*by, "name"]
+    columns = [*MEDIAN_COLUMNS, *MODE_COLUMNS, "total_charges"] if columns is None else list(columns)
+    medians = [c for c in columns if c in MEDIAN_COLUMNS]
+    clamped = [c for c in columns if c in CLAMP_COLUMNS and bounds]
+    hist = stage(
+        value_histogram(typed, by, columns)
+        .repartitionByRange(*keys, "num", "txt")
+        .withColumn("slice", F.spark_partition_id()),
+        "value_histogram",
+    )
+    facts = hist.groupBy(*keys).agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("num").isNull(), F.col("n")).otherwise(F.lit(0))).alias("missing"),
-    )
-    medians = (
-        rank_histogram(numeric.where(F.col("name").isin(*MEDIAN_COLUMNS)), by)
-        .groupBy(*by, "name")
-        .agg(quantile_from_ranks(0.5).alias("median"))
-    )
-    fills = (
-        counts.join(medians, [*by, "name"])
-        .where(F.col("name").isin(*CLAMP_COLUMNS) & (F.col("missing") > 0))
-        .select(*by, "name", F.col("median").alias("num"), F.col("missing").alias("n"))
-    )
-    filled = (
-        numeric.where(F.col("name").isin(*CLAMP_COLUMNS) & F.col("num").isNotNull())
-        .unionByName(fills)
-        .groupBy(*by, "name", "num")
-        .agg(F.sum("n").alias("n"))
-    )
-    bounds = (
-        rank_histogram(filled, by)
-        .groupBy(*by, "name")
-        .agg(quantile_from_ranks(LOWER_Q).alias("lower"), quantile_from_ranks(UPPER_Q).alias("upper"))
-    )
-    outside = (F.col("num") < F.col("lower")) | (F.col("num") > F.col("upper"))
-    clamped = (
-        filled.join(bounds, [*by, "name"])
-        .groupBy(*by, "name")
-        .agg(F.sum(F.when(outside, F.col("n")).otherwise(F.lit(0))).alias("clamped"))
-    )
-    modes = (
-        hist.where(F.col("txt").isNotNull())
-        .groupBy(*by, "name")
-        .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("txt").alias("txt"))).alias("best"))
-        .select(*by, "name", F.col("best.txt").alias("txt"))
-    )
-
-    def facts(df: DataFrame, metric: str, num: str | None = None, txt: str | None = None) -> DataFrame:
-        return df.select(
-            *by,
-            F.concat(F.col("name"), F.lit(f"_{metric}")).alias("key"),
-            (F.col(num).cast("double") if num else F.lit(None).cast("double")).alias("num"),
-            (F.col(txt) if txt else F.lit(None).cast("string")).alias("txt"),
+        F.min(F.when(F.col("txt").isNotNull(), F.struct((-F.col("n")).alias("less"), "txt")))["txt"].alias("mode"),
+    ).withColumn("values", F.col("rows") - F.col("missing"))
+    if medians:
+        ranked = rank_histogram(hist.where(F.col("name").isin(medians)), keys)
+        # one row per column and group
+        found = ranked.join(F.broadcast(facts), keys).groupBy(*keys).agg(quantile_from_ranks(0.5, "values").alias("median"))
+        facts = facts.join(F.broadcast(found), keys, "left")
+    if clamped:
+        ranked = ranked.where(F.col("name").isin(clamped))
+        found = ranked.join(F.broadcast(facts), keys).groupBy(*keys).agg(
+            quantile_from_ranks(LOWER_Q, "rows", filled=True).alias("lower"),
+            quantile_from_ranks(UPPER_Q, "rows", filled=True).alias("upper"),
         )
+        if counts:
+            outside = (F.col("num") < F.col("lower")) | (F.col("num") > F.col("upper"))
+            found = ranked.join(F.broadcast(found), keys).groupBy(*keys, "lower", "upper").agg(
+                F.sum(F.when(outside, F.col("n")).otherwise(F.lit(0))).alias("clamped")
+            )
+        facts = facts.join(F.broadcast(found), keys, "left")
 
-    long = (
-        facts(counts, "rows", num="rows")
-        .unionByName(facts(counts, "missing", num="missing"))
-        .unionByName(facts(medians, "median", num="median"))
-        .unionByName(facts(bounds, "lower", num="lower"))
-        .unionByName(facts(bounds, "upper", num="upper"))
-        .unionByName(facts(clamped, "clamped", num="clamped"))
-        .unionByName(facts(modes, "mode", txt="txt"))
-    )
+    def pick(column: str, fact: str, default: int | None = None) -> Column:
+        value = F.max(F.when(F.col("name") == column, F.col(fact)))
+        return F.coalesce(value, F.lit(default)).alias(f"{STAT}{column}_{fact}")
 
-    def pick(key: str) -> Column:
-        return F.max(F.when(F.col("key") == key, F.col("num")))
+    aggs = [F.coalesce(F.max("rows"), F.lit(0)).alias(f"{STAT}rows")]
+    aggs += [pick(c, "missing", 0) for c in columns if c not in MODE_COLUMNS]
+    aggs += [pick(c, "median") for c in medians]
+    aggs += [pick(c, fact) for c in clamped for fact in ("lower", "upper")]
+    aggs += [pick(c, "clamped", 0) for c in clamped if counts]
+    aggs += [pick(c, "mode") for c in columns if c in MODE_COLUMNS]
+    return facts.groupBy(*by).agg(*aggs)
 
-    def count(key: str) -> Column:
-        return F.coalesce(pick(key), F.lit(0.0)).cast("bigint")
 
-    aggs = [count(f"{MEDIAN_COLUMNS[0]}_rows").alias(f"{STAT}rows")]
-    for c in MEDIAN_COLUMNS:
-        aggs.append(count(f"{c}_missing").alias(f"{STAT}{c}_missing"))
-        aggs.append(pick(f"{c}_median").alias(f"{STAT}{c}_median"))
-    aggs.append(count("total_charges_missing").alias(f"{STAT}total_charges_missing"))
-    for c in CLAMP_COLUMNS:
-        aggs.append(pick(f"{c}_lower").alias(f"{STAT}{c}_lower"))
-        aggs.append(pick(f"{c}_upper").alias(f"{STAT}{c}_upper"))
-        aggs.append(count(f"{c}_clamped").alias(f"{STAT}{c}_clamped"))
-    for c in MODE_COLUMNS:
-        aggs.append(F.max(F.when(F.col("key") == f"{c}_mode", F.col("txt"))).alias(f"{STAT}{c}_mode"))
-    return long.groupBy(*by).agg(*aggs)
+def needed_statistics(typed: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS, bounds: bool = True) -> Row:
+    """What cleaning needs in order to return ``columns``, computed now; an empty row if it needs nothing."""
+    inputs = statistics_inputs(columns)
+    bounds = bounds and any(c in CLAMP_COLUMNS for c in columns)
+    return cleaning_statistics(typed, columns=inputs, bounds=bounds, counts=False).first() if inputs else Row()
 
 
 # --------------------------------------------------------------------------
@@ -272,31 +262,34 @@ def cleaning_statistics(typed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def with_statistics(typed: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Attach the statistics to every row: a broadcast of one row, or of one row per group.
+def with_statistics(typed: DataFrame, stats: DataFrame | Row, by: Sequence[str] = ()) -> DataFrame:
+    """Attach the statistics to every row: constants, or a broadcast of one row per group of ``by``.
 
-    The statistics table has one row per group of ``by``, so its size is
-    bounded by the number of groups, not by the data.
+    The size of that table is bounded by the number of groups, not by the data.
     """
-    if not by:
-        return typed.crossJoin(F.broadcast(stats))
-    return typed.join(F.broadcast(stats), list(by))
+    if isinstance(stats, DataFrame):
+        return typed.join(F.broadcast(stats), list(by)) if by else typed.crossJoin(F.broadcast(stats))
+    kinds = {"mode": "string", "median": "double", "lower": "double", "upper": "double"}
+    found = {c: kinds.get(c.rsplit("_", 1)[1]) for c in (stats.asDict() if stats else ())}
+    return typed.withColumns({c: F.lit(stats[c]).cast(kind) for c, kind in found.items() if kind})
 
 
 def _median_filled(c: str) -> Column:
     return F.coalesce(F.col(c), F.col(f"{STAT}{c}_median"))
 
 
-def imputation_columns() -> dict[str, Column]:
-    """Median fills, derived totals, mode and constant fills (then trimming)."""
-    cols = {c: _median_filled(c) for c in MEDIAN_COLUMNS}
-    cols["total_charges"] = F.coalesce(
-        F.col("total_charges"), _median_filled("tenure_months") * _median_filled("monthly_charges")
-    )
+def imputation_columns(columns: Sequence[str] = REQUIRED_COLUMNS) -> dict[str, Column]:
+    """Median fills, derived totals, mode and constant fills (then trimming) of ``columns``."""
+    cols = {c: _median_filled(c) for c in MEDIAN_COLUMNS if c in columns}
+    if "total_charges" in columns:
+        derived = _median_filled("tenure_months") * _median_filled("monthly_charges")
+        cols["total_charges"] = F.coalesce(F.col("total_charges"), derived)
     for c in MODE_COLUMNS:
-        cols[c] = strip_ws(F.coalesce(F.col(c), F.col(f"{STAT}{c}_mode"), F.lit(UNKNOWN)))
+        if c in columns:
+            cols[c] = strip_ws(F.coalesce(F.col(c), F.col(f"{STAT}{c}_mode"), F.lit(UNKNOWN)))
     for c in CONSTANT_FILL_COLUMNS:
-        cols[c] = strip_ws(F.coalesce(F.col(c), F.lit(UNKNOWN)))
+        if c in columns:
+            cols[c] = strip_ws(F.coalesce(F.col(c), F.lit(UNKNOWN)))
     return cols
 
 
@@ -305,33 +298,26 @@ def clamp(c: Column, lower: Column, upper: Column) -> Column:
     return F.when(c < lower, lower).when(c > upper, upper).otherwise(c)
 
 
-def clamp_columns(source: dict[str, Column] | None = None) -> dict[str, Column]:
-    source = source or {}
-    out = {}
-    for c in CLAMP_COLUMNS:
-        base = source.get(c, F.col(c))
-        out[c] = clamp(base, F.col(f"{STAT}{c}_lower"), F.col(f"{STAT}{c}_upper"))
-    return out
-
-
 def drop_statistics(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith(STAT)])
 
 
-def impute(typed: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """All fills applied, nothing clamped yet."""
-    return drop_statistics(with_statistics(typed, stats, by).withColumns(imputation_columns()))
-
-
-def winsorize(imputed: DataFrame, stats: DataFrame) -> DataFrame:
-    """Clamp monthly charges and tenure to their 1st and 99th percentiles; no row is dropped."""
-    return drop_statistics(with_statistics(imputed, stats).withColumns(clamp_columns()))
+def impute(
+    typed: DataFrame, stats: DataFrame | Row, by: Sequence[str] = (), columns: Sequence[str] = REQUIRED_COLUMNS
+) -> DataFrame:
+    """All fills of ``columns`` applied, nothing clamped yet."""
+    return drop_statistics(with_statistics(typed, stats, by).withColumns(imputation_columns(columns)))
 
 
-def clean_typed(typed: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Fill and clamp in one projection over a single broadcast of the statistics."""
-    fills = imputation_columns()
-    return drop_statistics(with_statistics(typed, stats, by).withColumns({**fills, **clamp_columns(fills)}))
+def clean_typed(
+    typed: DataFrame, stats: DataFrame | Row, by: Sequence[str] = (), columns: Sequence[str] = REQUIRED_COLUMNS
+) -> DataFrame:
+    """Fill ``columns`` and clamp charges and tenure to their 1st and 99th percentiles; no row is dropped."""
+    cleaned = imputation_columns(columns)
+    for c in CLAMP_COLUMNS:
+        if c in columns:
+            cleaned[c] = clamp(cleaned[c], F.col(f"{STAT}{c}_lower"), F.col(f"{STAT}{c}_upper"))
+    return drop_statistics(with_statistics(typed, stats, by).withColumns(cleaned))
 
 
 def clean_customers(
@@ -349,5 +335,4 @@ def clean_customers(
     """
     deduped = dedup_keep_last(missing_tokens(raw), key=key, order=order)
     typed = parse_types(deduped.select(*REQUIRED_COLUMNS, *keep))
-    stats = cleaning_statistics(typed)
-    return clean_typed(typed, stats).select(*REQUIRED_COLUMNS, *keep)
+    return clean_typed(typed, needed_statistics(typed)).select(*REQUIRED_COLUMNS, *keep)

@@ -57,6 +57,11 @@ class RiskRules:
 
 DEFAULT_RULES = RiskRules()
 
+# Clean columns that the risk score reads.
+RISK_COLUMNS = (
+    "contract_type", "tenure_months", "monthly_charges", "last_activity_days", "num_products", "tech_support",
+)
+
 
 def tenure_band(c: str | Column = "tenure_months") -> Column:
     return right_closed_band(c, TENURE_EDGES, TENURE_LABELS, MISSING_BAND)

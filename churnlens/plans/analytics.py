@@ -20,7 +20,7 @@ from churnlens.operators import cleaning as cl
 from churnlens.operators import detail as dt
 from churnlens.operators import model as mo
 from churnlens.plans.batch import cleaning_run, features_of, raw_snapshots
-from churnlens.schema import DETAIL_COLUMNS
+from churnlens.schema import CLAMP_COLUMNS, DETAIL_COLUMNS
 from churnlens.session import new_run_id, shared_folder
 from churnlens.sources.tables import is_missing_path, read_export_files
 
@@ -36,8 +36,8 @@ def approx_median_impute(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_winsorize_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approximate clamp bounds of charges and tenure over median-filled values, with clamp counts."""
-    run = cleaning_run(raw_snapshots(spark, sf_dir))
-    return ap.approx_clamp_bounds(cl.impute(run.parsed, run.stats))
+    run = cleaning_run(raw_snapshots(spark, sf_dir), columns=CLAMP_COLUMNS)
+    return ap.approx_clamp_bounds(run.imputed)
 
 
 def approx_distinct_customers(spark: SparkSession, sf_dir: str) -> DataFrame:

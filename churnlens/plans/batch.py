@@ -25,6 +25,7 @@ from churnlens.schema import (
     CONSTANT_FILL_COLUMNS,
     DETAIL_DATASET,
     DETAIL_SCHEMA,
+    ENGAGEMENT_COLUMNS,
     MEDIAN_COLUMNS,
     MODE_COLUMNS,
     NUMERIC_COLUMNS,
@@ -46,7 +47,8 @@ class CleaningRun:
 
     ``parsed`` holds the deduplicated rows with flag and numbers parsed;
     ``typed`` has the strict cast of the senior-citizen value as well.
-    The statistics are computed on first use.
+    ``clean`` and ``imputed`` have ``columns`` only; their statistics are
+    computed on first use.
     """
 
     raw: DataFrame
@@ -54,18 +56,17 @@ class CleaningRun:
     parsed: DataFrame
     typed: DataFrame
     keep: tuple[str, ...] = ()
+    columns: tuple[str, ...] = tuple(REQUIRED_COLUMNS)
 
     @cached_property
-    def stats(self) -> DataFrame:
-        return cl.cleaning_statistics(self.parsed)
-
-    @property
     def clean(self) -> DataFrame:
-        return cl.clean_typed(self.typed, self.stats).select(*REQUIRED_COLUMNS, *self.keep)
+        stats = cl.needed_statistics(self.parsed, self.columns)
+        return cl.clean_typed(self.typed, stats, columns=self.columns).select(*self.columns, *self.keep)
 
-    @property
+    @cached_property
     def imputed(self) -> DataFrame:
-        return cl.impute(self.typed, self.stats)
+        stats = cl.needed_statistics(self.parsed, self.columns, bounds=False)
+        return cl.impute(self.typed, stats, columns=self.columns).select(*self.columns, *self.keep)
 
 
 def raw_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,6 +79,7 @@ def cleaning_run(
     staged: bool = True,
     keep: tuple[str, ...] = (),
     strict: bool = True,
+    columns: tuple[str, ...] = REQUIRED_COLUMNS,
 ) -> CleaningRun:
     """Dedup and parse once; the statistics are derived on first use.
 
@@ -87,9 +89,11 @@ def cleaning_run(
     is cast before that write, so a surviving value that cannot be read fails
     the job whatever columns it returns. With ``strict`` false it stays text
     until it is read, for jobs on other columns. ``keep`` names raw columns of
-    the surviving record (such as ``source_file``) to carry through.
+    the surviving record (such as ``source_file``) to carry through, and
+    ``columns`` the cleaned columns that are wanted, if not all.
     """
-    return replace(cleaning_of_latest(deduped_records(raw), staged=staged, keep=keep, strict=strict), raw=raw)
+    deduped = deduped_records(raw)
+    return replace(cleaning_of_latest(deduped, staged, keep, strict=strict, columns=columns), raw=raw)
 
 
 def cleaning_of_latest(
@@ -98,6 +102,7 @@ def cleaning_of_latest(
     keep: tuple[str, ...] = (),
     quarantine: bool = False,
     strict: bool = True,
+    columns: tuple[str, ...] = REQUIRED_COLUMNS,
 ) -> CleaningRun:
     """Cleaning pass over rows that are already one latest record per customer.
 
@@ -107,12 +112,15 @@ def cleaning_of_latest(
     parsed = cl.coerce_numeric(cl.normalize_flag(deduped.select(*REQUIRED_COLUMNS, *keep)))
     if quarantine:
         parsed = parsed.where(small_int_problem("senior_citizen").isNull())
+    inputs = {*columns, *cl.statistics_inputs(columns), *(["senior_citizen"] if strict else [])}
+    inputs = [c for c in REQUIRED_COLUMNS if c in inputs]
     if staged and strict:
-        typed = parsed = stage(cl.strict_int_cast(parsed), "parsed_customers")
+        typed = parsed = stage(cl.strict_int_cast(parsed).select(*inputs, *keep), "parsed_customers")
     else:
+        parsed = parsed.select(*inputs, *keep)
         parsed = stage(parsed, "parsed_customers") if staged else parsed
-        typed = cl.strict_int_cast(parsed)
-    return CleaningRun(raw=deduped, deduped=deduped, parsed=parsed, typed=typed, keep=tuple(keep))
+        typed = cl.strict_int_cast(parsed) if "senior_citizen" in inputs else parsed
+    return CleaningRun(deduped, deduped, parsed, typed, tuple(keep), tuple(columns))
 
 
 def segment_extract_of_latest(latest: DataFrame) -> DataFrame:
@@ -172,28 +180,28 @@ def strict_int_cast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def impute_median(spark: SparkSession, sf_dir: str) -> DataFrame:
-    run = cleaning_run(raw_snapshots(spark, sf_dir), strict=False)
-    return run.imputed.select("customer_id", *MEDIAN_COLUMNS)
+    columns = ("customer_id", *MEDIAN_COLUMNS)
+    return cleaning_run(raw_snapshots(spark, sf_dir), strict=False, columns=columns).imputed
 
 
 def impute_derived(spark: SparkSession, sf_dir: str) -> DataFrame:
-    run = cleaning_run(raw_snapshots(spark, sf_dir), strict=False)
-    return run.imputed.select("customer_id", "total_charges")
+    columns = ("customer_id", "total_charges")
+    return cleaning_run(raw_snapshots(spark, sf_dir), strict=False, columns=columns).imputed
 
 
 def impute_mode(spark: SparkSession, sf_dir: str) -> DataFrame:
-    run = cleaning_run(raw_snapshots(spark, sf_dir), strict=False)
-    return run.imputed.select("customer_id", *MODE_COLUMNS)
+    columns = ("customer_id", *MODE_COLUMNS)
+    return cleaning_run(raw_snapshots(spark, sf_dir), strict=False, columns=columns).imputed
 
 
 def impute_constant(spark: SparkSession, sf_dir: str) -> DataFrame:
-    run = cleaning_run(raw_snapshots(spark, sf_dir), strict=False)
-    return run.imputed.select("customer_id", *CONSTANT_FILL_COLUMNS)
+    columns = ("customer_id", *CONSTANT_FILL_COLUMNS)
+    return cleaning_run(raw_snapshots(spark, sf_dir), strict=False, columns=columns).imputed
 
 
 def winsorize(spark: SparkSession, sf_dir: str) -> DataFrame:
-    run = cleaning_run(raw_snapshots(spark, sf_dir), strict=False)
-    return run.clean.select("customer_id", "tenure_months", "monthly_charges")
+    columns = ("customer_id", "tenure_months", "monthly_charges")
+    return cleaning_run(raw_snapshots(spark, sf_dir), strict=False, columns=columns).clean
 
 
 def clean_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -204,42 +212,50 @@ def clean_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fifteen rows describing what cleaning removed, filled and clamped."""
     run = cleaning_run(raw_snapshots(spark, sf_dir), strict=False)
-    return audit_ops.cleaning_audit(run.raw, run.stats)
+    return audit_ops.cleaning_audit(run.raw, cl.cleaning_statistics(run.parsed))
 
 
 # -- features ----------------------------------------------------------------
 
 
-def _clean_with_contract(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ft.with_canonical_contract(clean_customers(spark, sf_dir))
+def _clean_columns(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
+    """Customer id and the given columns of the clean customers, with the contract type in canonical form."""
+    clean = cleaning_run(raw_snapshots(spark, sf_dir), columns=("customer_id", *columns)).clean
+    return ft.with_canonical_contract(clean) if "contract_type" in columns else clean
 
 
 def tenure_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return clean_customers(spark, sf_dir).select("customer_id", ft.tenure_band().alias("tenure_group"))
+    clean = _clean_columns(spark, sf_dir, "tenure_months")
+    return clean.select("customer_id", ft.tenure_band().alias("tenure_group"))
 
 
 def charge_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return clean_customers(spark, sf_dir).select("customer_id", ft.charge_band().alias("monthly_charges_group"))
+    clean = _clean_columns(spark, sf_dir, "monthly_charges")
+    return clean.select("customer_id", ft.charge_band().alias("monthly_charges_group"))
 
 
 def canonical_contract(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _clean_with_contract(spark, sf_dir).select("customer_id", "contract_type")
+    return _clean_columns(spark, sf_dir, "contract_type")
 
 
 def risk_score(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _clean_with_contract(spark, sf_dir).select("customer_id", ft.risk_score().alias("churn_risk_score"))
+    clean = _clean_columns(spark, sf_dir, *ft.RISK_COLUMNS)
+    return clean.select("customer_id", ft.risk_score().alias("churn_risk_score"))
 
 
 def revenue_at_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return clean_customers(spark, sf_dir).select("customer_id", ft.revenue_at_risk().alias("monthly_revenue_at_risk"))
+    clean = _clean_columns(spark, sf_dir, "churn_flag", "monthly_charges")
+    return clean.select("customer_id", ft.revenue_at_risk().alias("monthly_revenue_at_risk"))
 
 
 def projected_clv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _clean_with_contract(spark, sf_dir).select("customer_id", ft.projected_clv().alias("projected_clv"))
+    clean = _clean_columns(spark, sf_dir, "contract_type", "monthly_charges")
+    return clean.select("customer_id", ft.projected_clv().alias("projected_clv"))
 
 
 def engagement_score(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return clean_customers(spark, sf_dir).select("customer_id", ft.engagement_score().alias("engagement_score"))
+    clean = _clean_columns(spark, sf_dir, *ENGAGEMENT_COLUMNS)
+    return clean.select("customer_id", ft.engagement_score().alias("engagement_score"))
 
 
 def customer_features(spark: SparkSession, sf_dir: str) -> DataFrame:

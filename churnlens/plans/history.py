@@ -55,7 +55,7 @@ def segment_history(raw: DataFrame) -> DataFrame:
     snaps = monthly_snapshots(raw)
     parsed = cl.coerce_numeric(cl.normalize_flag(snaps.select("as_of", *REQUIRED_COLUMNS)))
     parsed = stage(parsed.where(small_int_problem("senior_citizen").isNull()), "history_parsed")
-    stats = cl.cleaning_statistics(parsed, by=["as_of"])
+    stats = cl.cleaning_statistics(parsed, by=["as_of"], counts=False)
     clean = cl.clean_typed(cl.strict_int_cast(parsed), stats, by=["as_of"])
     features = ft.customer_features(clean)
     keys = ["as_of", *SEGMENT_KEYS]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens.operators import cleaning as cl
 from churnlens.operators import detail as dt
 from churnlens.operators import features as ft
 from churnlens.operators import segments as sg
@@ -68,7 +69,7 @@ def _plan(df) -> str:
 def test_core_plans_use_no_python_and_no_full_single_partition_sort(spark, sf_dir):
     run = batch.cleaning_run(batch.raw_snapshots(spark, sf_dir))
     features = ft.customer_features(run.clean)
-    for df in (sg.segment_extract(features), dt.high_risk_detail(features), run.stats):
+    for df in (sg.segment_extract(features), dt.high_risk_detail(features), cl.cleaning_statistics(run.parsed)):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
         assert "TakeOrderedAndProject" not in plan

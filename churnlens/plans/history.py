@@ -50,14 +50,19 @@ def monthly_snapshots(raw: DataFrame) -> DataFrame:
     )
 
 
-def segment_history(raw: DataFrame) -> DataFrame:
-    """Segment extract per ``as_of`` month end."""
+def monthly_features(raw: DataFrame) -> DataFrame:
+    """Customer features per ``as_of`` month end, each with the statistics of its own snapshot."""
     snaps = monthly_snapshots(raw)
     parsed = cl.coerce_numeric(cl.normalize_flag(snaps.select("as_of", *REQUIRED_COLUMNS)))
     parsed = stage(parsed.where(small_int_problem("senior_citizen").isNull()), "history_parsed")
     stats = cl.cleaning_statistics(parsed, by=["as_of"], counts=False)
     clean = cl.clean_typed(cl.strict_int_cast(parsed), stats, by=["as_of"])
-    features = ft.customer_features(clean)
+    return ft.customer_features(clean)
+
+
+def segment_history(raw: DataFrame) -> DataFrame:
+    """Segment extract per ``as_of`` month end."""
+    features = monthly_features(raw)
     keys = ["as_of", *SEGMENT_KEYS]
     return sg.round_measures(sg.segment_aggregate(features, keys)).orderBy(*keys)
 

@@ -134,15 +134,12 @@ def plan_mix(sized: DataFrame, weigh: Weigh, max_passes: int) -> Mix:
     """Targets, flow and picking rules for ``sized`` rows of ``pattern``, ``size`` and ``place``.
 
     Sums by pattern reach the driver, one row for each set of sources that
-    occurs. The part pass takes documents in seeded order while they fit;
-    one more is taken if it brings the total nearer, the best fitting of all.
+    occurs. The part pass goes through the documents in seeded order and takes
+    each that still fits. One more is taken if it brings the total nearer, the
+    best fitting of all.
     """
     spark = sized.sparkSession
-    groups = stage(
-        sized.groupBy("pattern", F.shiftright("place", 64 - ORDER_BITS).alias("part")).agg(F.sum("size").alias("size")),
-        "mix_groups",
-    )
-    totals = sorted((tuple(r.pattern), r.size) for r in groups.groupBy("pattern").agg(F.sum("size").alias("size")).collect())
+    totals = sorted((tuple(r.pattern), r.size) for r in sized.groupBy("pattern").agg(F.sum("size").alias("size")).collect())
     sources = sorted({s for pattern, _ in totals for s in pattern}, key=lambda s: (s == "", s))
     number = {s: i for i, s in enumerate(sources)}
     sizes = [size for _, size in totals]
@@ -152,44 +149,82 @@ def plan_mix(sized: DataFrame, weigh: Weigh, max_passes: int) -> Mix:
     targets = source_targets(within, weigh(names), sum(sizes), max_passes)
     flow = cheapest_flow(sizes, members, [round(t) for t in targets], max_passes)
 
-    rows = [(list(p), f // s if s else 0, f % s if s else 0) for (p, s), f in zip(totals, flow)]
-    shares = F.broadcast(spark.createDataFrame(rows, "pattern array<string>, passes long, rest long"))
-    # the group of the order in which the part pass ends, then the document
-    running = F.sum("size").over(_by_pattern("part"))
-    edges = (
-        groups.withColumn("running", running)
-        .join(shares, "pattern")
-        .where("running > rest")
-        .groupBy("pattern")
-        .agg(F.min_by(F.struct("part", (F.col("running") - F.col("size")).alias("before")), "part").alias("edge"))
-    )
-    edges = F.broadcast(shares.join(edges, "pattern", "left"))
-    near = (
-        sized.select("pattern", "size", "place")
-        .join(edges, "pattern")
-        .where(F.shiftright("place", 64 - ORDER_BITS) == F.col("edge.part"))
-        .withColumn("running", F.col("edge.before") + F.sum("size").over(_by_pattern("place")))
-    )
-    cuts = near.groupBy("pattern").agg(
-        F.min(F.when(F.col("running") > F.col("rest"), F.col("place"))).alias("cut"),
-        F.max(F.when(F.col("running") <= F.col("rest"), F.col("running"))).alias("sum"),
-        F.first("edge.before").alias("before"),
-    )
-    cuts = spark.createDataFrame(
-        [(*r[:3], r.cut, r.rest - (r.before if r["sum"] is None else r["sum"]) if r.cut is not None else 0) for r in shares.join(cuts, "pattern", "left").collect()],
-        "pattern array<string>, passes long, rest long, cut long, gap long",
+    passes = {p: f // s if s else 0 for (p, s), f in zip(totals, flow)}
+    gaps = {p: f % s if s else 0 for (p, s), f in zip(totals, flow)}
+    stretches: dict[tuple[str, ...], list[tuple[int | None, int | None, int]]] = {p: [] for p in passes}
+    # each round takes what fits up to the first document that does not, and the next goes on behind that one
+    after: dict[tuple[str, ...], int | None] = {p: None for p, gap in gaps.items() if gap}
+    while after:
+        ends = _next_ends(sized, [(list(p), place, gaps[p]) for p, place in after.items()])
+        for p, place in list(after.items()):
+            until, taken = ends.get(p, (None, 0))
+            if taken:
+                stretches[p].append((place, until, gaps[p]))
+                gaps[p] -= taken
+            after[p] = until
+            if until is None or not gaps[p]:
+                del after[p]
+
+    rules = spark.createDataFrame(
+        [(list(p), passes[p], stretches[p], gaps[p]) for p in passes],
+        "pattern array<string>, passes long, stretches array<struct<after:long,until:long,most:long>>, gap long",
     )
     fits = (
         sized.select("pattern", "size", "place")
-        .join(F.broadcast(cuts), "pattern")
-        .where("place >= cut and abs(gap - size) < gap")
+        .join(F.broadcast(rules), "pattern")
+        .where(F.expr("size > 0 and abs(gap - size) < gap") & ~_in_part_pass())
         .groupBy("pattern")
         .agg(F.min(F.struct(F.abs(F.col("gap") - F.col("size")), "place")).alias("fit"))
     )
-    rules = [(r.pattern, r.passes, r.cut, r.fit.place if r.fit else None) for r in cuts.join(fits, "pattern", "left").collect()]
+    fit = {tuple(r.pattern): r.fit.place for r in fits.collect()}
     return Mix(
         list(zip(names, within, targets)),
-        spark.createDataFrame(rules, "pattern array<string>, passes long, cut long, fit long"),
+        spark.createDataFrame(
+            [(list(p), passes[p], stretches[p], fit.get(p)) for p in passes],
+            "pattern array<string>, passes long, stretches array<struct<after:long,until:long,most:long>>, fit long",
+        ),
+    )
+
+
+def _next_ends(sized: DataFrame, open_ones: list[tuple[list[str], int | None, int]]) -> dict[tuple[str, ...], tuple[int | None, int]]:
+    """For each pattern, the place of the first document that no longer fits, and the words before it.
+
+    ``open_ones`` are patterns, the place behind which to start, and the words
+    that are missing. Documents with more words than that are passed over.
+    """
+    state = F.broadcast(sized.sparkSession.createDataFrame(open_ones, "pattern array<string>, after long, gap long"))
+    fitting = (
+        sized.select("pattern", "size", "place", F.shiftright("place", 64 - ORDER_BITS).alias("part"))
+        .join(state, "pattern")
+        .where("size > 0 and size <= gap and (after is null or place > after)")
+    )
+    # the group of the order in which the words are enough, then the document
+    groups = fitting.groupBy("pattern", "gap", "part").agg(F.sum("size").alias("size")).withColumn("running", F.sum("size").over(_by_pattern("part")))
+    edges = groups.groupBy("pattern").agg(
+        F.min(F.when(F.col("running") > F.col("gap"), F.col("part"))).alias("edge"),
+        F.coalesce(F.max(F.when(F.col("running") <= F.col("gap"), F.col("running"))), F.lit(0)).alias("before"),
+    )
+    edges = [(r.pattern, r.edge, r.before) for r in edges.collect()]
+    ends: dict[tuple[str, ...], tuple[int | None, int]] = {tuple(p): (None, before) for p, _, before in edges}
+    cut = [e for e in edges if e[1] is not None]
+    if cut:
+        near = (
+            fitting.join(F.broadcast(sized.sparkSession.createDataFrame(cut, "pattern array<string>, edge long, before long")), "pattern")
+            .where("part = edge")
+            .withColumn("running", F.col("before") + F.sum("size").over(_by_pattern("place")))
+        )
+        near = near.groupBy("pattern").agg(
+            F.min(F.when(F.col("running") > F.col("gap"), F.col("place"))).alias("until"),
+            F.coalesce(F.max(F.when(F.col("running") <= F.col("gap"), F.col("running"))), F.first("before")).alias("taken"),
+        )
+        ends |= {tuple(r.pattern): (r.until, r.taken) for r in near.collect()}
+    return ends
+
+
+def _in_part_pass() -> Column:
+    """Whether a document fits in one of the ``stretches`` of its pattern."""
+    return F.expr(
+        "size > 0 and exists(stretches, s -> (s.after is null or place > s.after) and (s.until is null or place < s.until) and size <= s.most)"
     )
 
 
@@ -201,9 +236,9 @@ def _by_pattern(order: str):
 
 def with_copies(sized: DataFrame, mix: Mix) -> DataFrame:
     """``sized`` rows with ``copies``, the number of times the mix takes each document."""
-    part = (F.col("place") < F.col("cut")) | F.col("place").eqNullSafe(F.col("fit"))
-    copies = F.col("passes") + F.coalesce(part, F.lit(False)).cast("long")
-    return sized.join(F.broadcast(mix.rules), "pattern").withColumn("copies", copies).drop("passes", "cut", "fit")
+    part = _in_part_pass() | F.col("place").eqNullSafe(F.col("fit"))
+    copies = F.col("passes") + part.cast("long")
+    return sized.join(F.broadcast(mix.rules), "pattern").withColumn("copies", copies).drop("passes", "stretches", "fit")
 
 
 def mix_sources(

@@ -53,6 +53,16 @@ def test_documents_come_near_their_targets(spark, data_root):
     assert sorted(map(tuple, document_mix(spark, folder).repartition(3).collect())) == sorted(map(tuple, rows))
 
 
+def test_long_document_leaves_no_gap(spark):
+    rows = [(0, "w " * 5000, "a")] + [(i, "w " * 100, "a" if i <= 50 else "b") for i in range(1, 151)]
+    docs = spark.createDataFrame([(*r, "s", None) for r in rows], SCHEMA)
+    for seed in range(4):
+        taken = Counter()
+        for r in mixed_sizes(docs, weigh=lambda names: [2400.0, 17600.0], seed=seed).collect():
+            taken[r.target] += r.taken
+        assert taken == {2400.0: 2400, 17600.0: 17600}
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c", "x"), (1, "a b c", "x"), (None, "d e", None), (3, None, None), (4, "", "empty"), (5, "word " * 40_000, "y"), (6, "f", "")]
     docs = spark.createDataFrame([(*r, "s", None) for r in rows], SCHEMA)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import cache
-from itertools import groupby
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -232,6 +232,11 @@ def _by_conversation(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object
     return ((conv_id, list(own)) for conv_id, own in groupby(rows, key=lambda row: row["conv_id"]))
 
 
+def _batches_of(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, 1000)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
 def repair_conversations(turns: DataFrame) -> Repaired:
     """Repair every conversation of ``turns``, a table of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -255,16 +260,14 @@ def repair_conversations(turns: DataFrame) -> Repaired:
     id_type = turns.schema["conv_id"].dataType.simpleString()
     results = ["blank", "duplicate", "truncated", "illegal", "gaps", "cost"]
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for conv_id, own in _by_conversation(batches):
             cells = [{(c["p"], c["q"]): (c["cost"], c["edits"]) for c in part["cell"]} for part in own]
             cost, audit, chosen = cheapest(cells)
-            position, rows = 0, []
+            position, summary = 0, {"audit": audit, "cost": cost, **joined_facts(own)}
             for part, (state, edits) in zip(own, chosen):
-                rows.append({"conv_id": conv_id, "part": part["part"], "state": state, "edits": edits, "position": position})
-                position += len(edits) - edits.count("D")
-            rows[0] |= {"audit": audit, "cost": cost, **joined_facts(own)}
-            yield pa.RecordBatch.from_pylist(rows, pa.schema(plan))
+                yield {"conv_id": conv_id, "part": part["part"], "state": state, "edits": edits, "position": position, **summary}
+                position, summary = position + len(edits) - edits.count("D"), {}
 
     id_field = _id_field(turns)
     plan = [id_field, ("part", pa.int64()), ("state", pa.int64()), ("edits", pa.string()), ("position", pa.int64()), ("audit", pa.string())]
@@ -274,7 +277,7 @@ def repair_conversations(turns: DataFrame) -> Repaired:
         parts.drop("turns")
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
-        .mapInArrow(choose, f"conv_id {id_type}, part long, state long, edits string, position long, audit string, {longs}"),
+        .mapInArrow(lambda batches: _batches_of(choose(batches), pa.schema(plan)), f"conv_id {id_type}, part long, state long, edits string, position long, audit string, {longs}"),
         "conversation_repairs",
     )
 
@@ -311,14 +314,14 @@ def conversation_hashes(turns: DataFrame, block: int = 500) -> DataFrame:
 
     schema = pa.schema([_id_field(turns), ("repaired_sha256", pa.string())])
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         rows = (row for batch in small(batches, 50) for row in batch.to_pylist())
         for conv_id, own in groupby(rows, key=lambda row: row["conv_id"]):
             state = hashlib.sha256()
             for row in own:
                 state.update(("\n" if row["block"] else "").encode() + row["text"].encode())
-            yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, "repaired_sha256": state.hexdigest()}], schema)
+            yield {"conv_id": conv_id, "repaired_sha256": state.hexdigest()}
 
     id_type = turns.schema["conv_id"].dataType.simpleString()
     ordered = blocks.repartition("conv_id").sortWithinPartitions("conv_id", "block")
-    return ordered.mapInArrow(digest, f"conv_id {id_type}, repaired_sha256 string")
+    return ordered.mapInArrow(lambda batches: _batches_of(digest(batches), schema), f"conv_id {id_type}, repaired_sha256 string")

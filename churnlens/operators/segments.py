@@ -166,3 +166,20 @@ def dashboard_kpis(
         count_at_least("churn_risk_score", high_risk_score).alias("high_risk_customers"),
         count_at_least("churn_risk_score", detail_score).alias("detail_eligible"),
     )
+
+
+def segment_changes(previous: DataFrame, current: DataFrame, keys: Sequence[str] = SEGMENT_KEYS) -> DataFrame:
+    """Segments of two extracts side by side: ``new``, ``gone`` or ``kept``, with their main measures in both.
+
+    Keys are compared exactly, nulls equal each other, and a measure is null
+    where an extract lacks the segment.
+    """
+    measures = ("total_customers", "churn_rate", "revenue_at_risk")
+    both = previous.withColumn("_now", F.lit(False)).unionByName(current.withColumn("_now", F.lit(True)))
+    status = F.when(F.every("_now"), "new").when(F.bool_or("_now"), "kept").otherwise("gone")
+    values = [
+        F.max(F.when(F.col("_now") == now, F.col(measure))).alias(f"{name}_{measure}")
+        for measure in measures
+        for name, now in (("previous", False), ("current", True))
+    ]
+    return both.groupBy(*keys).agg(status.alias("status"), *values)

@@ -37,6 +37,7 @@ from churnlens.schema import (
 )
 from churnlens.session import shared_folder
 from churnlens.sources import sinks
+from churnlens.sources.catalog import name_datasets
 from churnlens.sources.staging import stage
 from churnlens.sources.tables import read_snapshots
 
@@ -339,16 +340,18 @@ def _output_dir(spark: SparkSession, output_dir: str | None, purpose: str) -> st
 
 
 def csv_sink(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the segment extract as headed CSV and return it as read back."""
+    """Publish the segment extract as headed CSV under its fixed name and return it as read back."""
     out = _output_dir(spark, output_dir, "csv_sink")
     run_id = sinks.publish({SEGMENT_DATASET: segment_extract(spark, sf_dir)}, out, formats=("csv",))
+    name_datasets(spark, out, run_id, {SEGMENT_DATASET: SEGMENT_SCHEMA}, ("csv",))
     return sinks.read_published(spark, out, SEGMENT_DATASET, "csv", SEGMENT_SCHEMA, run_id)
 
 
 def parquet_sink(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the high-risk detail as Parquet and return it as read back."""
+    """Publish the high-risk detail as Parquet under its fixed name and return it as read back."""
     out = _output_dir(spark, output_dir, "parquet_sink")
     run_id = sinks.publish({DETAIL_DATASET: high_risk_detail(spark, sf_dir)}, out, formats=("parquet",))
+    name_datasets(spark, out, run_id, {DETAIL_DATASET: DETAIL_SCHEMA}, ("parquet",))
     return sinks.read_published(spark, out, DETAIL_DATASET, "parquet", DETAIL_SCHEMA, run_id)
 
 
@@ -357,9 +360,15 @@ def export_extracts(
     detail: DataFrame,
     output_dir: str,
 ) -> str:
-    """Publish both extracts as CSV and Parquet plus the data dictionary; returns the run id."""
+    """Publish both extracts as CSV and Parquet plus the data dictionary; returns the run id.
+
+    The catalog names ``churn_tableau_extract`` and ``churn_high_risk_detail``
+    then show this run.
+    """
     dictionary = dd.dictionary_lines(dd.data_dictionary(segments, detail))
-    return sinks.publish({SEGMENT_DATASET: segments, DETAIL_DATASET: detail}, output_dir, dictionary=dictionary)
+    run_id = sinks.publish({SEGMENT_DATASET: segments, DETAIL_DATASET: detail}, output_dir, dictionary=dictionary)
+    name_datasets(segments.sparkSession, output_dir, run_id, {SEGMENT_DATASET: SEGMENT_SCHEMA, DETAIL_DATASET: DETAIL_SCHEMA})
+    return run_id
 
 
 def export_extracts_job(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:

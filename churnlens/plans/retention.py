@@ -9,8 +9,13 @@ from churnlens.functions import parse_number
 from churnlens.functions.time import utc_midnight, utc_month
 from churnlens.operators import features as ft
 from churnlens.operators import retention as rt
-from churnlens.plans.batch import cleaning_of_latest, deduped_records, features_of, raw_snapshots
+from churnlens.operators.detail import high_risk_detail
+from churnlens.operators.segments import segment_changes, segment_extract
+from churnlens.plans.batch import cleaning_of_latest, deduped_records, export_extracts, features_of, raw_snapshots
 from churnlens.plans.history import monthly_features
+from churnlens.schema import SEGMENT_DATASET
+from churnlens.session import shared_folder
+from churnlens.sources.staging import stage
 
 
 def monthly_revenue_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -25,11 +30,15 @@ def scored_latest(raw: DataFrame) -> DataFrame:
     return ft.with_canonical_contract(clean).select("customer_id", ft.risk_score().alias("churn_risk_score"))
 
 
+def before_last_month(raw: DataFrame) -> DataFrame:
+    """The rows loaded before the last month with loads."""
+    last_month = raw.agg(utc_midnight(F.max(utc_month("loaded_at"))).alias("start"))
+    return raw.join(F.broadcast(last_month), F.col("loaded_at") < F.col("start")).drop("start")
+
+
 def changes_since_last_month(raw: DataFrame) -> DataFrame:
     """High-risk customers now and before the last month with loads."""
-    last_month = raw.agg(utc_midnight(F.max(utc_month("loaded_at"))).alias("start"))
-    earlier = raw.join(F.broadcast(last_month), F.col("loaded_at") < F.col("start")).drop("start")
-    return rt.high_risk_changes(scored_latest(earlier), scored_latest(raw))
+    return rt.high_risk_changes(scored_latest(before_last_month(raw)), scored_latest(raw))
 
 
 def high_risk_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,3 +68,19 @@ def retention_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
 def churn_drivers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How strongly each customer attribute is linked with churn."""
     return rt.churn_drivers(features_of(raw_snapshots(spark, sf_dir)))
+
+
+def publish_state(raw: DataFrame, output_dir: str) -> str:
+    """Publish both extracts of ``raw``, unreadable senior-citizen values set aside; returns the run id."""
+    clean = cleaning_of_latest(deduped_records(raw), quarantine=True).clean
+    features = stage(ft.customer_features(clean), "published_features")
+    return export_extracts(segment_extract(features), high_risk_detail(features), output_dir)
+
+
+def published_segment_changes(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the extracts as of the month before and as of now, and compare what their names show."""
+    raw = raw_snapshots(spark, sf_dir)
+    out = output_dir or f"{shared_folder(spark)}/published_segment_changes"
+    publish_state(before_last_month(raw), out)
+    publish_state(raw, out)
+    return segment_changes(spark.table(f"{SEGMENT_DATASET}_previous"), spark.table(SEGMENT_DATASET))

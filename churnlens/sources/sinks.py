@@ -1,18 +1,19 @@
 """CSV and Parquet sinks with an all-or-nothing publish step.
 
-Each publication writes every dataset of a run into a new run folder and,
+Each publication writes every dataset of a run into new folders and,
 only after all of them succeeded, adds a one-line marker naming the run
 under ``_published``. Readers resolve the newest marker, so a run that
 stops midway is never visible, a rerun replaces what readers see, and no
 earlier file is deleted or overwritten in place. Layout::
 
-    <output>/runs/run_id=<id>/<name>.csv/       headed CSV part files
-    <output>/runs/run_id=<id>/<name>.parquet/
-    <output>/runs/run_id=<id>/data_dictionary.md/
-    <output>/_published/run_id=<id>/            marker, written last
+    <output>/<name>.csv/run_id=<id>/         headed CSV part files
+    <output>/<name>.parquet/run_id=<id>/
+    <output>/data_dictionary.md/run_id=<id>/
+    <output>/_published/run_id=<id>/         marker, written last
 
-Run ids sort by time, so the newest marker is the greatest id. Old run
-folders stay until the operator's retention policy removes them.
+Run ids sort by time, so the newest marker is the greatest id.
+:mod:`churnlens.sources.catalog` gives the newest run names that never change.
+Old run folders stay until the operator's retention policy removes them.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ CSV_READ_OPTIONS = {
 # A quoted empty field ("") is read as this marker and then turned back into
 # the empty string, so an empty text and a null (an empty, unquoted field)
 # stay distinct through a CSV round trip.
-EMPTY_MARKER = "\u0000\u0001empty\u0001\u0000"
+EMPTY_MARKER = "\u0001empty\u0001"
 FORMATS = ("csv", "parquet")
 DICTIONARY_NAME = "data_dictionary.md"
 
@@ -70,17 +71,22 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def run_path(output_dir: str, run_id: str) -> str:
-    return f"{output_dir.rstrip('/')}/runs/run_id={run_id}"
+def dataset_folder(output_dir: str, name: str, fmt: str) -> str:
+    """The folder with all runs of a dataset."""
+    if fmt not in FORMATS:
+        raise ValueError(f"unknown format {fmt!r}")
+    return f"{output_dir.rstrip('/')}/{name}.{fmt}"
 
 
 def dataset_path(output_dir: str, run_id: str, name: str, fmt: str) -> str:
-    if fmt not in FORMATS:
-        raise ValueError(f"unknown format {fmt!r}")
-    return f"{run_path(output_dir, run_id)}/{name}.{fmt}"
+    return f"{dataset_folder(output_dir, name, fmt)}/run_id={run_id}"
+
+
+def dictionary_path(output_dir: str, run_id: str) -> str:
+    return f"{output_dir.rstrip('/')}/{DICTIONARY_NAME}/run_id={run_id}"
 
 
-def _marker_root(output_dir: str) -> str:
+def marker_folder(output_dir: str) -> str:
     return f"{output_dir.rstrip('/')}/_published"
 
 
@@ -113,17 +119,17 @@ def publish(
             .sortWithinPartitions("line_no")
             .select("text")
             .write.mode("errorifexists")
-            .text(f"{run_path(output_dir, run_id)}/{DICTIONARY_NAME}")
+            .text(dictionary_path(output_dir, run_id))
         )
     spark.createDataFrame([(run_id,)], "value string").repartition(1).write.mode("errorifexists").text(
-        f"{_marker_root(output_dir)}/run_id={run_id}"
+        f"{marker_folder(output_dir)}/run_id={run_id}"
     )
     return run_id
 
 
 def latest_run(spark: SparkSession, output_dir: str) -> str:
     """The newest published run id under ``output_dir``."""
-    row = spark.read.text(_marker_root(output_dir)).agg(F.max("value").alias("run")).first()
+    row = spark.read.text(marker_folder(output_dir)).agg(F.max("value").alias("run")).first()
     if row is None or row["run"] is None:
         raise FileNotFoundError(f"nothing published under {output_dir}")
     return row["run"]
@@ -148,4 +154,4 @@ def read_published(
 
 def read_dictionary(spark: SparkSession, output_dir: str, run_id: str | None = None) -> DataFrame:
     run_id = run_id or latest_run(spark, output_dir)
-    return spark.read.text(f"{run_path(output_dir, run_id)}/{DICTIONARY_NAME}")
+    return spark.read.text(dictionary_path(output_dir, run_id))

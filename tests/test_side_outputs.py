@@ -41,7 +41,7 @@ def test_quality_windows_count_each_record_once_and_close_once(spark, tmp_path):
     assert run() == expected
     land(2, 3)
     assert run() == expected
-    emitted = spark.read.parquet(f"{out}/runs/run_id=*/{st.CLOSED}.parquet")
+    emitted = spark.read.parquet(f"{out}/{st.CLOSED}.parquet")
     assert [r[0] for r in emitted.select("window_start").collect()] == [day]
 
 

@@ -3,6 +3,7 @@
 from churnlens.functions.text import is_missing, null_if_missing, strip_ws
 from churnlens.functions.numeric import (
     exact_avg,
+    exact_parts,
     exact_sum,
     parse_number,
     parse_small_int,
@@ -16,6 +17,7 @@ __all__ = [
     "null_if_missing",
     "strip_ws",
     "exact_avg",
+    "exact_parts",
     "exact_sum",
     "parse_number",
     "parse_small_int",

@@ -80,6 +80,13 @@ EXACT_DECIMAL = "decimal(38,12)"
 LARGE = float(2**40)
 
 
+def exact_parts(c: str | Column) -> tuple[Column, Column]:
+    """A double value as a decimal below 2**40 and the multiple of 2**40 that is left."""
+    value = _col(c)
+    rest = value % F.lit(LARGE)
+    return rest.cast(EXACT_DECIMAL), value - rest
+
+
 def exact_sum(c: str | Column) -> Column:
     """Sum of a double column, returned as double; null if all null.
 
@@ -88,9 +95,8 @@ def exact_sum(c: str | Column) -> Column:
     sum passes 2**93, so no finite value is too large and ordinary sums are
     exact.
     """
-    value = _col(c)
-    rest = value % F.lit(LARGE)
-    return F.sum(rest.cast(EXACT_DECIMAL)).cast("double") + F.sum(value - rest)
+    rest, large = exact_parts(c)
+    return F.sum(rest).cast("double") + F.sum(large)
 
 
 def exact_avg(c: str | Column) -> Column:

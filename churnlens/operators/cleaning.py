@@ -109,9 +109,12 @@ def statistics_inputs(columns: Sequence[str]) -> list[str]:
     return [c for c in (*MEDIAN_COLUMNS, *MODE_COLUMNS) if c in wanted]
 
 
-def value_histogram(typed: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def value_histogram(typed: DataFrame, by: Sequence[str], columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """``(*by, name, num, txt, n)``: how often each value of ``columns`` occurs (per group).
 
+    With ``weight`` a row counts as often as that column says, which may be
+    negative for rows that leave.
+
     Numeric columns contribute their parsed numbers, mode columns their raw
     text. ``total_charges`` only counts as present (0.0) or not (null), which is
     all its fill count needs. Built with a map-side partial aggregation, so a
@@ -128,9 +131,9 @@ def value_histogram(typed: DataFrame, by: Sequence[str], columns: Sequence[str])
         return F.struct(F.lit(name).alias("name"), num.cast("double").alias("num"), txt.cast("string").alias("txt"))
 
     return (
-        typed.select(*by, F.inline(F.array(*map(entry, columns))))
+        typed.select(*by, (F.col(weight) if weight else F.lit(1)).alias("n"), F.inline(F.array(*map(entry, columns))))
         .groupBy(*by, "name", "num", "txt")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
 
 
@@ -204,14 +207,19 @@ def cleaning_statistics(
     every statistic is taken per group of those columns and the result has one
     row per group.
     """
-    keys = [*by, "name"]
     columns = [*MEDIAN_COLUMNS, *MODE_COLUMNS, "total_charges"] if columns is None else list(columns)
+    return histogram_statistics(value_histogram(typed, by, columns), by, columns, bounds, counts)
+
+
+def histogram_statistics(
+    values: DataFrame, by: Sequence[str], columns: Sequence[str], bounds: bool = True, counts: bool = True
+) -> DataFrame:
+    """The statistics of :func:`cleaning_statistics` from a histogram as :func:`value_histogram` gives it."""
+    keys = [*by, "name"]
     medians = [c for c in columns if c in MEDIAN_COLUMNS]
     clamped = [c for c in columns if c in CLAMP_COLUMNS and bounds]
     hist = stage(
-        value_histogram(typed, by, columns)
-        .repartitionByRange(*keys, "num", "txt")
-        .withColumn("slice", F.spark_partition_id()),
+        values.repartitionByRange(*keys, "num", "txt").withColumn("slice", F.spark_partition_id()),
         "value_histogram",
     )
     facts = hist.groupBy(*keys).agg(

@@ -86,21 +86,25 @@ def high_risk_changes(previous: DataFrame, current: DataFrame, threshold: int =
     )
 
 
-def score_backtest(scored: DataFrame, raw: DataFrame) -> DataFrame:
-    """Churn in the next month with loads, by month end and risk score of then active customers.
-
-    ``scored`` has ``as_of``, ``customer_id``, ``churn_flag`` and
-    ``churn_risk_score``. The outcome is the churn flag of the customer's last
-    record of the next month; customers without one are not counted.
-    """
+def next_outcomes(raw: DataFrame) -> DataFrame:
+    """Churn flag of each customer's last record of a month, by the end of the month with loads before it (``as_of``)."""
     months = raw.select(utc_month("loaded_at").alias("month")).distinct()
     earlier = F.lag("month").over(Window.orderBy("month"))  # one row per month
     months = months.select("month", utc_midnight(F.add_months(earlier, 1)).alias("as_of"))
-    outcomes = (
+    return (
         latest_per_load_month(raw, "churn_flag")
         .join(F.broadcast(months), "month")
         .select("as_of", "customer_id", F.col("latest.churn_flag").alias("outcome"))
     )
+
+
+def score_backtest(scored: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Churn in the next month with loads, by month end and risk score of then active customers.
+
+    ``scored`` has ``as_of``, ``customer_id``, ``churn_flag`` and
+    ``churn_risk_score``, ``outcomes`` is from :func:`next_outcomes`. Customers
+    without an outcome are not counted.
+    """
     return (
         scored.where("churn_flag = 0")
         .select("as_of", "customer_id", "churn_risk_score")

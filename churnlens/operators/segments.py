@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.functions import exact_avg, exact_sum, round_half_even
+from churnlens.functions import exact_avg, exact_parts, exact_sum, round_half_even
 from churnlens.schema import SEGMENT_KEYS
 
 HIGH_RISK_SCORE = 60
@@ -59,6 +59,41 @@ def segment_measures(high_risk_score: int = HIGH_RISK_SCORE) -> list[Column]:
     ]
 
 
+#: Measures that are summed exactly, and those that are whole numbers.
+EXACT_MEASURES = ("tenure_months", "monthly_charges", "monthly_revenue_at_risk", "projected_clv")
+WHOLE_MEASURES = ("churn_flag", "churn_risk_score", "engagement_score")
+
+
+def measure_parts(high_risk_score: int = HIGH_RISK_SCORE) -> list[Column]:
+    """Counts and exact sums that the segment measures can be put together from, group by group."""
+    parts = [F.count("*").alias("rows"), F.count("customer_id").alias("ids"), count_at_least("churn_risk_score", high_risk_score).alias("high_risk")]
+    parts += [F.sum(c).alias(c) for c in WHOLE_MEASURES]
+    for c in EXACT_MEASURES:
+        rest, large = exact_parts(c)
+        parts += [F.sum(rest).alias(f"{c}_rest"), F.sum(large).alias(f"{c}_large"), F.count(c).alias(f"{c}_n")]
+    return parts
+
+
+def joined_measures() -> list[Column]:
+    """The eleven segment measures, not yet rounded, as aggregates over :func:`measure_parts`."""
+    whole = {c: F.sum(c) for c in WHOLE_MEASURES}
+    total = {c: F.sum(f"{c}_rest").cast("double") + F.sum(f"{c}_large") for c in EXACT_MEASURES}
+    mean = {c: F.when(F.sum(f"{c}_n") > 0, total[c] / F.sum(f"{c}_n")) for c in EXACT_MEASURES}
+    return [
+        F.sum("ids").alias("total_customers"),
+        whole["churn_flag"].alias("churned_customers"),
+        (whole["churn_flag"] / F.sum("rows")).alias("churn_rate"),
+        mean["tenure_months"].alias("avg_tenure_months"),
+        mean["monthly_charges"].alias("avg_monthly_charges"),
+        F.coalesce(total["monthly_charges"], F.lit(0.0)).alias("total_monthly_revenue"),
+        F.coalesce(total["monthly_revenue_at_risk"], F.lit(0.0)).alias("revenue_at_risk"),
+        mean["projected_clv"].alias("avg_clv"),
+        (whole["churn_risk_score"] / F.sum("rows")).alias("avg_churn_risk_score"),
+        (whole["engagement_score"] / F.sum("rows")).alias("avg_engagement_score"),
+        F.sum("high_risk").alias("high_risk_customers"),
+    ]
+
+
 def segment_aggregate(
     features: DataFrame,
     keys: Sequence[str] = SEGMENT_KEYS,

@@ -1,26 +1,26 @@
 """The segment extract as it stood at the end of each load month, in one distributed plan.
 
-For every month with loads, the extract is recomputed over the rows loaded
-before the first instant of the next month (``as_of``): latest record per
-customer as of then, cleaning statistics of that snapshot, features and
-segments. Instead of one job per month, every step carries ``as_of`` as a
-group key:
-
-1. the latest record per (customer, load month) comes from a partial
-   aggregation, so a hot customer is combined map-side;
-2. a broadcast of the (few) months carries each customer's latest record
-   forward to every later month, and one more aggregation keeps the latest;
-3. attributes are joined back by ``record_id``, which is evenly spread;
-4. statistics are taken per ``as_of`` and joined back by ``as_of``.
+For every month with loads, the extract is that of the rows loaded before the
+first instant of the next month (``as_of``), with the statistics of those rows.
+Customers are not copied to every month. A record is kept once, with the month
+it became its customer's latest and the month it was replaced:
+
+1. a histogram of values adds a record when it comes and takes it away when it
+   goes; its running totals give the medians, modes and percentiles of each
+   month;
+2. most records have no value to fill or clamp in any month, so their features
+   never change: they are summed up by segment and span of months;
+3. only the others are looked at month by month.
 
 Records whose senior-citizen value cannot be read are set aside per month
-instead of failing the job. The work is proportional to the sum of the
-monthly snapshot sizes, which is what the result describes.
+instead of failing the job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import small_int_problem
@@ -29,44 +29,97 @@ from churnlens.operators import cleaning as cl
 from churnlens.operators import features as ft
 from churnlens.operators import segments as sg
 from churnlens.plans.batch import raw_snapshots
-from churnlens.schema import REQUIRED_COLUMNS, SEGMENT_KEYS
+from churnlens.schema import CLAMP_COLUMNS, MEDIAN_COLUMNS, MODE_COLUMNS, REQUIRED_COLUMNS, SEGMENT_KEYS
 from churnlens.sources.staging import stage
 
 
-def monthly_snapshots(raw: DataFrame) -> DataFrame:
-    """``as_of`` plus the latest raw record of every customer loaded before it, tokens resolved."""
+def latest_spans(raw: DataFrame) -> DataFrame:
+    """Every record that was its customer's latest at a month end, with ``since`` and ``until``.
+
+    Both are months: the first at whose end the record was the latest, and the
+    first at whose end it no longer was, null for the current one. Records are
+    combined by customer and month first, so a customer with very many of them
+    has as many rows as there are months.
+    """
     keyed = cl.missing_tokens(raw, ["customer_id"])
-    month = utc_month("loaded_at")
-    per_month = keyed.groupBy("customer_id", month.alias("load_month")).agg(F.max("record_id").alias("record_id"))
-    months = keyed.select(month.alias("as_of_month")).distinct()
-    carried = per_month.join(F.broadcast(months), F.col("load_month") <= F.col("as_of_month"))
-    latest = carried.groupBy("as_of_month", "customer_id").agg(F.max("record_id").alias("record_id"))
-    records = cl.missing_tokens(keyed.dropDuplicates(["record_id"]))
-    return (
-        latest.select("as_of_month", "record_id")
-        .join(records, "record_id")
-        .withColumn("as_of", utc_midnight(F.add_months("as_of_month", 1)))
-        .drop("as_of_month")
+    by_month = Window.partitionBy("customer_id").orderBy("since")
+    spans = (
+        keyed.groupBy("customer_id", utc_month("loaded_at").alias("since"))
+        .agg(F.max("record_id").alias("record_id"))
+        .withColumn("before", F.max("record_id").over(by_month.rowsBetween(Window.unboundedPreceding, -1)))
+        .where("before IS NULL OR record_id > before")
+        .withColumn("until", F.lead("since").over(by_month))
     )
+    records = cl.missing_tokens(keyed.dropDuplicates(["record_id"]))
+    return spans.select("record_id", "since", "until").join(records, "record_id")
+
+
+class CustomerHistory:
+    """Latest records over time, and the cleaning statistics of each month end."""
+
+    def __init__(self, raw: DataFrame):
+        months = raw.select(utc_month("loaded_at").alias("month")).distinct()
+        #: One row per month with loads.
+        self.months = months.withColumn("as_of", utc_midnight(F.add_months("month", 1)))
+        parsed = cl.coerce_numeric(cl.normalize_flag(latest_spans(raw).select("since", "until", *REQUIRED_COLUMNS)))
+        self.spans = stage(cl.strict_int_cast(parsed.where(small_int_problem("senior_citizen").isNull())), "history_spans")
+
+    @cached_property
+    def statistics(self) -> DataFrame:
+        """Cleaning statistics by ``as_of``."""
+        moves = F.array(*[F.struct(F.col(c).alias("month"), F.lit(n).alias("moved")) for c, n in (("since", 1), ("until", -1))])
+        columns = [*MEDIAN_COLUMNS, *MODE_COLUMNS]
+        moved = self.spans.select(F.inline(moves), *columns).where("month IS NOT NULL")
+        changes = cl.value_histogram(moved, ["month"], columns, weight="moved").withColumnRenamed("month", "changed")
+        # distinct values are carried to later months, not records
+        totals = (
+            changes.join(F.broadcast(self.months), F.col("changed") <= F.col("month"))
+            .groupBy("as_of", "name", "num", "txt")
+            .agg(F.sum("n").alias("n"))
+            .where("n > 0")
+        )
+        return stage(cl.histogram_statistics(totals, ["as_of"], columns, counts=False), "history_statistics")
+
+    def _steady(self) -> Column:
+        """Whether a record needs no fill and no clamping in any month."""
+        bounds = [f(f"{cl.STAT}{c}_{name}") for c in CLAMP_COLUMNS for f, name in ((F.max, "lower"), (F.min, "upper"))]
+        found = self.statistics.agg(*bounds).first()
+        steady = F.lit(True)
+        for c in (*MEDIAN_COLUMNS, *MODE_COLUMNS):
+            steady &= F.col(c).isNotNull()
+        for i, c in enumerate(CLAMP_COLUMNS):
+            steady &= F.col(c).between(found[2 * i], found[2 * i + 1])
+        return F.coalesce(steady, F.lit(False))
 
+    def _at_month_ends(self, spans: DataFrame) -> DataFrame:
+        """Rows of ``spans`` once for each month end they cover."""
+        covers = (F.col("since") <= F.col("month")) & (F.col("until").isNull() | (F.col("month") < F.col("until")))
+        return spans.join(F.broadcast(self.months), covers).drop("since", "until", "month")
 
-def monthly_features(raw: DataFrame) -> DataFrame:
-    """Customer features per ``as_of`` month end, each with the statistics of its own snapshot."""
-    snaps = monthly_snapshots(raw)
-    parsed = cl.coerce_numeric(cl.normalize_flag(snaps.select("as_of", *REQUIRED_COLUMNS)))
-    parsed = stage(parsed.where(small_int_problem("senior_citizen").isNull()), "history_parsed")
-    stats = cl.cleaning_statistics(parsed, by=["as_of"], counts=False)
-    clean = cl.clean_typed(cl.strict_int_cast(parsed), stats, by=["as_of"])
-    return ft.customer_features(clean)
+    def _features(self, rows: DataFrame) -> DataFrame:
+        """Customer features of rows with ``as_of``, by the statistics of that month end."""
+        return ft.customer_features(cl.clean_typed(rows, self.statistics, by=["as_of"]))
 
+    def features_of(self, wanted: DataFrame) -> DataFrame:
+        """Features of the wanted customers (``as_of``, ``customer_id``) as of then, if they had a record."""
+        wanted = wanted.join(F.broadcast(self.months), "as_of")
+        covers = (F.col("since") <= F.col("month")) & (F.col("until").isNull() | (F.col("month") < F.col("until")))
+        rows = self.spans.join(wanted, "customer_id").where(covers)
+        return self._features(rows.drop("since", "until", "month"))
 
-def segment_history(raw: DataFrame) -> DataFrame:
-    """Segment extract per ``as_of`` month end."""
-    features = monthly_features(raw)
-    keys = ["as_of", *SEGMENT_KEYS]
-    return sg.round_measures(sg.segment_aggregate(features, keys)).orderBy(*keys)
+    def segments(self) -> DataFrame:
+        """The segment extract at every month end."""
+        steady = self._steady()
+        newest = self.statistics.orderBy(F.col("as_of").desc()).first()
+        same = ft.customer_features(cl.clean_typed(self.spans.where(steady), newest))
+        same = same.groupBy("since", "until", *SEGMENT_KEYS).agg(*sg.measure_parts())
+        varying = self._features(self._at_month_ends(self.spans.where(~steady)))
+        varying = varying.groupBy("as_of", *SEGMENT_KEYS).agg(*sg.measure_parts())
+        keys = ["as_of", *SEGMENT_KEYS]
+        parts = self._at_month_ends(same).unionByName(varying)
+        return sg.round_measures(parts.groupBy(*keys).agg(*sg.joined_measures())).orderBy(*keys)
 
 
 def segment_extract_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The BI segment extract at the end of every load month."""
-    return segment_history(raw_snapshots(spark, sf_dir))
+    return CustomerHistory(raw_snapshots(spark, sf_dir)).segments()

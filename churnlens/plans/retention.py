@@ -12,7 +12,7 @@ from churnlens.operators import retention as rt
 from churnlens.operators.detail import high_risk_detail
 from churnlens.operators.segments import segment_changes, segment_extract
 from churnlens.plans.batch import cleaning_of_latest, deduped_records, export_extracts, features_of, raw_snapshots
-from churnlens.plans.history import monthly_features
+from churnlens.plans.history import CustomerHistory
 from churnlens.schema import SEGMENT_DATASET
 from churnlens.session import shared_folder
 from churnlens.sources.staging import stage
@@ -49,7 +49,8 @@ def high_risk_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def risk_score_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many customers of each risk score churned in the month after."""
     raw = raw_snapshots(spark, sf_dir)
-    return rt.score_backtest(monthly_features(raw), raw)
+    outcomes = stage(rt.next_outcomes(raw), "backtest_outcomes")
+    return rt.score_backtest(CustomerHistory(raw).features_of(outcomes.select("as_of", "customer_id")), outcomes)
 
 
 def retention_curve_of(raw: DataFrame) -> DataFrame:

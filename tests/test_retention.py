@@ -85,7 +85,7 @@ def test_backtest_reads_the_next_month_with_loads(spark):
         [(day(2), "a", 0, 40), (day(2), "b", 0, 40), (day(2), "c", 1, 40), (day(2), "d", 0, 60), (day(4), "d", 0, 60)],
         "as_of timestamp, customer_id string, churn_flag int, churn_risk_score int",
     )
-    found = rt.score_backtest(scored, raw).orderBy("as_of").collect()
+    found = rt.score_backtest(scored, rt.next_outcomes(raw)).orderBy("as_of").collect()
     assert list(map(tuple, found)) == [(day(2), 40, 2, 1, 0.5), (day(4), 60, 1, 1, 1.0)]
 
 

@@ -10,6 +10,7 @@ from churnlens.functions.time import utc_midnight, utc_month
 from churnlens.operators import features as ft
 from churnlens.operators import retention as rt
 from churnlens.operators.detail import high_risk_detail
+from churnlens.operators.periods import status_periods
 from churnlens.operators.segments import segment_changes, segment_extract
 from churnlens.plans.batch import cleaning_of_latest, deduped_records, export_extracts, features_of, raw_snapshots
 from churnlens.plans.history import CustomerHistory
@@ -85,3 +86,8 @@ def published_segment_changes(spark: SparkSession, sf_dir: str, output_dir: str
     publish_state(before_last_month(raw), out)
     publish_state(raw, out)
     return segment_changes(spark.table(f"{SEGMENT_DATASET}_previous"), spark.table(SEGMENT_DATASET))
+
+
+def customer_status_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """History dimension: since when and until when each customer had a contract type and churn status."""
+    return status_periods(raw_snapshots(spark, sf_dir))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from churnlens.plans.batch_sql import SEGMENT_EXTRACT_HISTORY_SQL
+from churnlens.plans.batch_sql import _CONTRACT, SEGMENT_EXTRACT_HISTORY_SQL, TOKENS_CTE
+from churnlens.plans.quality_sql import _FLAG
 from churnlens.schema import SEGMENT_KEYS
 
 _KEYS = ", ".join(SEGMENT_KEYS)
@@ -21,3 +22,27 @@ SELECT {_KEYS},
   p.revenue_at_risk AS previous_revenue_at_risk, c.revenue_at_risk AS current_revenue_at_risk
 FROM previous p FULL JOIN newest c USING ({_KEYS})
 """
+
+CUSTOMER_STATUS_PERIODS_SQL = f"""
+WITH {TOKENS_CTE},
+newest AS (
+  SELECT customer_id, extracted_at, CAST({_FLAG} AS TINYINT) AS churn_flag,
+    CASE WHEN contract_type IS NOT NULL THEN {_CONTRACT} END AS label
+  FROM tok WHERE customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id, extracted_at ORDER BY record_id DESC) = 1
+),
+filled AS (
+  SELECT *, last_value(label IGNORE NULLS) OVER w AS contract_type FROM newest
+  WINDOW w AS (PARTITION BY customer_id ORDER BY extracted_at ROWS UNBOUNDED PRECEDING)
+),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR churn_flag <> lag(churn_flag) OVER w
+    OR contract_type IS DISTINCT FROM lag(contract_type) OVER w AS starts
+  FROM filled WINDOW w AS (PARTITION BY customer_id ORDER BY extracted_at)
+),
+runs AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY customer_id ORDER BY extracted_at) AS run FROM marked)
+SELECT customer_id, min(extracted_at) AS valid_from,
+  lead(min(extracted_at)) OVER (PARTITION BY customer_id ORDER BY run) AS valid_to,
+  any_value(contract_type) AS contract_type, any_value(churn_flag) AS churn_flag, count(*) AS records
+FROM runs GROUP BY customer_id, run
+"""

@@ -1,46 +1,22 @@
-"""The latest-record-per-customer table and its upserts.
+"""The latest record per customer, and how new loads are merged into it.
 
-The table holds, per customer id as written (all null ids form one row),
-the raw record with the largest ``record_id`` seen so far. Merging keeps
-whichever record is later, so applying the same rows twice, in any order or
-batch size, gives the same table: batch merges can be rerun and stream
-batches replayed after a restart.
-
-Storage is a base table plus small delta tables (merge on read). An upsert
-writes only the latest rows of its own input as a new delta, so its cost is
-proportional to the input, not to the table; readers resolve base and
-deltas with the same skew-safe keep-last dedup. Every ``compact_every``
-deltas the base is rewritten with all deltas folded in. A state marker,
-written last, names the base, the live deltas and the last stream batch
-applied; readers take the newest marker, so every version is complete and
-nothing is overwritten in place::
-
-    <root>/data/run_id=<id>/          base or delta rows (Parquet)
-    <root>/_state/version=<n>/        marker lines: "base <id>", "delta <id>", "batch <n>"
+Per customer id as written (all null ids form one row) the record with the
+largest ``record_id`` counts, whatever its load time. Merging keeps whichever
+record is later, so the same rows can be merged twice, in any order.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from churnlens.operators import cleaning as cl
-from churnlens.session import new_run_id
+from churnlens.sources import sinks
+from churnlens.sources.catalog import name_datasets
 from churnlens.sources.tables import is_missing_path
 
-COMPACT_EVERY = 8
-
-
-@dataclass
-class TableState:
-    version: int = -1
-    base: str | None = None
-    deltas: list[str] = field(default_factory=list)
-    last_batch: int = -1
+#: Dataset and catalog name of the table.
+LATEST = "latest_customer_records"
 
 
 def latest_records(rows: DataFrame, key: str = "customer_id", order: str = "record_id") -> DataFrame:
@@ -58,98 +34,20 @@ def merge_latest(target: DataFrame, rows: DataFrame, key: str = "customer_id", o
     return cl.dedup_keep_last(target.unionByName(incoming), key=key, order=order)
 
 
-def _data_path(root: str, run_id: str) -> str:
-    return f"{root.rstrip('/')}/data/run_id={run_id}"
+def publish_latest(table: DataFrame, output_dir: str) -> DataFrame:
+    """Publish a table of latest records as a new run, and return it as written."""
+    spark = table.sparkSession
+    run_id = sinks.publish({LATEST: table}, output_dir, formats=("parquet",))
+    name_datasets(spark, output_dir, run_id, {LATEST: table.schema}, ("parquet",))
+    return sinks.read_published(spark, output_dir, LATEST, "parquet", table.schema, run_id)
 
 
-def read_state(spark: SparkSession, root: str) -> TableState:
-    """The newest state marker (a handful of lines), or an empty state."""
+def upsert(rows: DataFrame, output_dir: str) -> DataFrame:
+    """Merge raw ``rows`` into the table last published under ``output_dir``, if any, and publish the result."""
     try:
-        lines = spark.read.text(f"{root.rstrip('/')}/_state")
-        newest = lines.agg(F.max("version").alias("v")).first()["v"]
+        current = sinks.read_published(rows.sparkSession, output_dir, LATEST, "parquet", rows.schema)
     except AnalysisException as error:
         if not is_missing_path(error):
             raise
-        return TableState()
-    if newest is None:
-        return TableState()
-    state = TableState(version=int(newest))
-    for row in lines.where(F.col("version") == newest).select("value").collect():
-        kind, value = row["value"].split(" ", 1)
-        if kind == "base":
-            state.base = value
-        elif kind == "delta":
-            state.deltas.append(value)
-        elif kind == "batch":
-            state.last_batch = int(value)
-    state.deltas.sort()
-    return state
-
-
-def _write_state(spark: SparkSession, root: str, state: TableState) -> None:
-    lines = ([f"base {state.base}"] if state.base else []) + [f"delta {d}" for d in state.deltas]
-    lines.append(f"batch {state.last_batch}")
-    spark.createDataFrame([(x,) for x in lines], "value string").repartition(1).write.mode("errorifexists").text(
-        f"{root.rstrip('/')}/_state/version={state.version:012d}"
-    )
-
-
-def read_latest(spark: SparkSession, root: str, schema: StructType, state: TableState | None = None) -> DataFrame | None:
-    """The current table (base and deltas resolved), or ``None`` when nothing is written yet."""
-    state = state or read_state(spark, root)
-    parts = ([state.base] if state.base else []) + state.deltas
-    if not parts:
-        return None
-    rows = spark.read.schema(schema).parquet(*[_data_path(root, p) for p in parts])
-    if len(parts) == 1:
-        return rows
-    return cl.dedup_keep_last(rows)
-
-
-def write_table(spark: SparkSession, root: str, df: DataFrame, last_batch: int = -1) -> TableState:
-    """Publish ``df`` (already one row per key) as a new base with no deltas."""
-    state = read_state(spark, root)
-    run_id = new_run_id()
-    df.write.mode("errorifexists").parquet(_data_path(root, run_id))
-    new = TableState(version=state.version + 1, base=run_id, deltas=[], last_batch=max(last_batch, state.last_batch))
-    _write_state(spark, root, new)
-    return new
-
-
-def upsert(
-    spark: SparkSession,
-    root: str,
-    rows: DataFrame,
-    batch_id: int | None = None,
-    compact_every: int = COMPACT_EVERY,
-) -> DataFrame:
-    """Merge raw ``rows`` into the table at ``root`` and return the resulting table.
-
-    The latest rows of the input are written as a new delta; once
-    ``compact_every`` deltas exist they are folded into a new base. With a
-    ``batch_id`` at or below the last one applied, nothing is written (a
-    replayed stream batch).
-    """
-    schema = rows.schema
-    state = read_state(spark, root)
-    if batch_id is not None and batch_id <= state.last_batch:
-        return read_latest(spark, root, schema, state)
-    run_id = new_run_id()
-    latest_records(rows).select(*schema.names).write.mode("errorifexists").parquet(_data_path(root, run_id))
-    new = TableState(
-        version=state.version + 1,
-        base=state.base,
-        deltas=[*state.deltas, run_id],
-        last_batch=batch_id if batch_id is not None else state.last_batch,
-    )
-    if len(new.deltas) >= compact_every:
-        compacted = new_run_id()
-        read_latest(spark, root, schema, new).write.mode("errorifexists").parquet(_data_path(root, compacted))
-        new = TableState(version=new.version, base=compacted, deltas=[], last_batch=new.last_batch)
-    _write_state(spark, root, new)
-    return read_latest(spark, root, schema, new)
-
-
-def applied_batches(spark: SparkSession, root: str) -> int:
-    """The highest stream batch id already merged into the table at ``root`` (-1 if none)."""
-    return read_state(spark, root).last_batch
+        return publish_latest(latest_records(rows).select(*rows.columns), output_dir)
+    return publish_latest(merge_latest(current, rows), output_dir)

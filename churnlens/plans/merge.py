@@ -39,19 +39,14 @@ def customer_batch_merge(
 ) -> DataFrame:
     """Build the latest-record table from loads before a cutoff, then merge the later loads into it.
 
-    The table is written under ``table_root`` (a new folder under the shared
-    folder by default); the merge adds the later loads as a delta and
-    publishes a new version. Merging the same rows again changes nothing,
-    and the result equals the latest record of every customer over the
-    whole input, for any cutoff.
+    Both versions are published under ``table_root`` (a new folder under the
+    shared folder by default) and behind one catalog name. Merging the same
+    rows again changes nothing, and the result equals the latest record of
+    every customer over the whole input, for any cutoff.
     """
     raw = raw_snapshots(spark, sf_dir)
     limit = F.lit(middle_load_time(raw)) if cutoff is None else F.unix_micros(F.lit(cutoff))
     root = table_root or run_folder(spark, "latest_records")
     before = F.unix_micros("loaded_at") < limit
-    rows = raw.select(*raw.columns)
-    earlier = rows.where(before)
-    later = rows.where(~before)
-    lt.write_table(spark, root, lt.latest_records(earlier))
-    result = lt.upsert(spark, root, later)
-    return result.select(*MERGE_COLUMNS)
+    lt.upsert(raw.where(before), root)
+    return lt.upsert(raw.where(~before), root).select(*MERGE_COLUMNS)

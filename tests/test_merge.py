@@ -31,20 +31,14 @@ def test_merging_twice_changes_nothing(spark, data_root, tmp_path):
     root = str(tmp_path / "table")
     first = merge.customer_batch_merge(spark, str(sf_dir), None, root)
     raw = merge.raw_snapshots(spark, str(sf_dir))
-    again = lt.upsert(spark, root, raw.select(*raw.columns)).select(*merge.MERGE_COLUMNS)
-    assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
+    again = lt.upsert(raw, root).select(*merge.MERGE_COLUMNS)
+    named = spark.table(lt.LATEST).select(*merge.MERGE_COLUMNS)
+    assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, named.collect()), key=str)
 
 
-def test_deltas_compact_and_replayed_batches_are_skipped(spark, data_root, tmp_path):
+def test_many_small_merges_in_any_order(spark, data_root, tmp_path):
     sf_dir = data_root / "sf0.001"
-    root = str(tmp_path / "table")
     raw = merge.raw_snapshots(spark, str(sf_dir))
-    slices = [raw.where(F.pmod(F.col("record_id"), F.lit(5)) == i) for i in range(5)]
-    for batch_id, rows in enumerate(slices):
-        lt.upsert(spark, root, rows, batch_id, compact_every=2)
-    state = lt.read_state(spark, root)
-    assert state.last_batch == 4 and len(state.deltas) < 2 and state.base is not None
-    lt.upsert(spark, root, slices[0], 3, compact_every=2)  # a replay of an applied batch
-    assert lt.read_state(spark, root).version == state.version
-    result = lt.read_latest(spark, root, raw.schema).select(*merge.MERGE_COLUMNS)
-    assert_same_rows(result, q.CUSTOMER_BATCH_MERGE_SQL, sf_dir)
+    for part in (3, 0, 2, 3, 1):
+        result = lt.upsert(raw.where(F.pmod(F.col("record_id"), F.lit(4)) == part), str(tmp_path / "table"))
+    assert_same_rows(result.select(*merge.MERGE_COLUMNS), q.CUSTOMER_BATCH_MERGE_SQL, sf_dir)

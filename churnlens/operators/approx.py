@@ -2,9 +2,8 @@
 
 Exact medians and percentiles gather each column's distinct values; for a
 continuous column at very large scale that set can be huge. These variants
-use mergeable sketches instead: ``percentile_approx`` (rank error about
-``1 / accuracy``) and HyperLogLog++ distinct counts, both of which combine
-partial results from every task in fixed memory.
+use ``percentile_approx`` instead (rank error about ``1 / accuracy``), which
+combines partial results from every task in fixed memory.
 """
 
 from __future__ import annotations
@@ -17,8 +16,6 @@ from churnlens.schema import CLAMP_COLUMNS, MEDIAN_COLUMNS
 
 # 1 / ACCURACY is the rank error of percentile_approx: 0.0001 here.
 ACCURACY = 10_000
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
 
 
 def approx_medians(typed: DataFrame, columns=MEDIAN_COLUMNS, accuracy: int = ACCURACY) -> DataFrame:
@@ -67,29 +64,6 @@ def approx_clamp_bounds(imputed: DataFrame, columns=CLAMP_COLUMNS, accuracy: int
     return counted.select(F.inline(F.array(*entries)))
 
 
-def approx_distinct_customers(raw: DataFrame, files: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct customer ids per delivery feed and overall (feed ``ALL``), with exact row counts.
-
-    ``raw`` must already have missing ids as nulls. One rollup pass gives
-    every feed and the total; the sketches merge map-side.
-    """
-    feeds = files.select(F.col("file_name").alias("source_file"), "feed")
-    rows = raw.select("source_file", "customer_id").join(feeds, "source_file", "left")
-    return (
-        rows.rollup("feed")
-        .agg(
-            F.grouping_id("feed").alias("_total"),
-            F.approx_count_distinct("customer_id", rsd).alias("customers"),
-            F.count(F.lit(1)).alias("rows"),
-        )
-        .select(
-            F.when(F.col("_total") == 1, F.lit("ALL")).otherwise(F.col("feed")).alias("feed"),
-            "customers",
-            "rows",
-        )
-    )
-
-
 def approx_charge_quantiles(features: DataFrame, accuracy: int = ACCURACY) -> DataFrame:
     """Per tenure band: customers and approximate quartiles of monthly charges."""
     return (

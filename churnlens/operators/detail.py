@@ -54,6 +54,19 @@ def score_cutoff(df: DataFrame, top_n: int, score: str) -> DataFrame:
     )
 
 
+def sketch_cutoff(df: DataFrame, top_n: int, score: str, accuracy: int = 10_000) -> DataFrame:
+    """One row ``_cutoff``, at or above which at least ``top_n`` rows score, for any number of distinct scores.
+
+    One sketch gives the scores that a half, a quarter, an eighth and so on of
+    all rows reach. The highest is taken that leaves ``top_n`` rows even if its
+    rank is off by twice the sketch's error. Null when half the rows are too few.
+    """
+    shares = [0.5**k for k in range(1, 14)]
+    reached = df.agg(F.count(score).alias("n"), F.percentile_approx(score, [1 - share for share in shares], accuracy).alias("q"))
+    safe = [F.when(F.col("n") * (share - 2 / accuracy) >= top_n, F.get("q", F.lit(i))) for i, share in enumerate(shares)]
+    return reached.select(F.greatest(*safe).alias("_cutoff"))
+
+
 def rank_by(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
     """Add ``_rank`` (0-based) in the global ``order``, without moving all rows to one task.
 
@@ -95,21 +108,19 @@ def top_k(
 ) -> DataFrame:
     """The first ``top_n`` rows by ``score`` descending, then ``key`` ascending with nulls last.
 
-    Exact, including cuts through ties. Returned rows are ordered. With
-    ``bounded_score`` (few distinct scores) rows that cannot make the cut are
-    dropped first using the score histogram.
+    Exact, including cuts through ties. Returned rows are ordered. Rows that
+    cannot make the cut are dropped first, by a histogram of the scores if there
+    are few distinct ones (``bounded_score``), else by a quantile sketch.
     """
     if top_n <= 0:
         return df.limit(0)
     order = [F.col(score).desc(), F.col(key).asc_nulls_last()]
-    candidates = df
-    if bounded_score:
-        cutoff = score_cutoff(df, top_n, score)
-        candidates = (
-            df.crossJoin(F.broadcast(cutoff))
-            .where(F.col("_cutoff").isNull() | (F.col(score) >= F.col("_cutoff")))
-            .drop("_cutoff")
-        )
+    cutoff = (score_cutoff if bounded_score else sketch_cutoff)(df, top_n, score)
+    candidates = (
+        df.crossJoin(F.broadcast(cutoff))
+        .where(F.col("_cutoff").isNull() | (F.col(score) >= F.col("_cutoff")))
+        .drop("_cutoff")
+    )
     ranked = rank_by(candidates, order)
     # At most top_n rows remain: one sorted partition, without a sampling pass.
     chosen = ranked.where(F.col("_rank") < F.lit(top_n))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions import exact_sum, parse_number
+from churnlens.functions import exact_parts, exact_sum, parse_number
 from churnlens.functions.time import utc_midnight, utc_month
 from churnlens.operators.cleaning import missing_tokens, normalize_flag
 from churnlens.operators.detail import DETAIL_SCORE
@@ -57,14 +57,18 @@ def monthly_revenue_bridge(raw: DataFrame) -> DataFrame:
         "expansion": F.when(change > 0, change),
         "contraction": F.when(change < 0, -change),
     }
-    sums = states.groupBy("month").agg(*[exact_sum(value).alias(name) for name, value in moves.items()])
+    # what a month adds to the total, as exact sums, so that it comes back to 0 when everybody has left
+    gained, lost = (exact_parts(F.coalesce(c, F.lit(0.0))) for c in ("now", "before"))
+    net = {"net_rest": F.sum(gained[0]) - F.sum(lost[0]), "net_large": F.sum(gained[1]) - F.sum(lost[1])}
+    sums = states.groupBy("month").agg(
+        *[exact_sum(value).alias(name) for name, value in moves.items()], *[value.alias(name) for name, value in net.items()]
+    )
     months = raw.select(utc_month("loaded_at").alias("month")).distinct()
-    net = F.col("new_revenue") - F.col("lost_revenue") + F.col("expansion") - F.col("contraction")
     until = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per month
     return (
         months.join(sums, "month", "left")
         .fillna(0.0, list(moves))
-        .withColumn("closing", F.sum(net).over(until))
+        .withColumn("closing", F.coalesce(F.sum("net_rest").over(until).cast("double") + F.sum("net_large").over(until), F.lit(0.0)))
         .withColumn("opening", F.lag("closing", 1, 0.0).over(Window.orderBy("month")))
         .select(utc_midnight(F.add_months("month", 1)).alias("as_of"), "opening", *moves, "closing")
     )

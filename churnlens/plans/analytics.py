@@ -19,9 +19,10 @@ from churnlens.operators import approx as ap
 from churnlens.operators import cleaning as cl
 from churnlens.operators import detail as dt
 from churnlens.operators import model as mo
+from churnlens.operators import sketches as sk
 from churnlens.plans.batch import cleaning_run, features_of, raw_snapshots
-from churnlens.schema import CLAMP_COLUMNS, DETAIL_COLUMNS
-from churnlens.session import new_run_id, shared_folder
+from churnlens.schema import CLAMP_COLUMNS, DETAIL_COLUMNS, MEDIAN_COLUMNS
+from churnlens.session import new_run_id, run_folder, shared_folder
 from churnlens.sources.tables import is_missing_path, read_export_files
 
 
@@ -30,20 +31,21 @@ from churnlens.sources.tables import is_missing_path, read_export_files
 
 def approx_median_impute(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approximate medians of tenure, charges and activity days, with the count of values to fill."""
-    run = cleaning_run(raw_snapshots(spark, sf_dir))
+    run = cleaning_run(raw_snapshots(spark, sf_dir), strict=False, columns=MEDIAN_COLUMNS)
     return ap.approx_medians(run.parsed)
 
 
 def approx_winsorize_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approximate clamp bounds of charges and tenure over median-filled values, with clamp counts."""
-    run = cleaning_run(raw_snapshots(spark, sf_dir), columns=CLAMP_COLUMNS)
+    run = cleaning_run(raw_snapshots(spark, sf_dir), strict=False, columns=CLAMP_COLUMNS)
     return ap.approx_clamp_bounds(run.imputed)
 
 
-def approx_distinct_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Approximate distinct customer ids per delivery feed and overall."""
+def approx_distinct_customers(spark: SparkSession, sf_dir: str, sketch_dir: str | None = None) -> DataFrame:
+    """Approximate distinct customer ids per delivery feed and overall, from sketches kept for each file."""
     raw = cl.missing_tokens(raw_snapshots(spark, sf_dir), ["customer_id"])
-    return ap.approx_distinct_customers(raw, read_export_files(spark, sf_dir))
+    sketches = sk.update_sketches(raw, sketch_dir or run_folder(spark, "customer_sketches"))
+    return sk.distinct_customers(sketches, read_export_files(spark, sf_dir))
 
 
 def approx_charge_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,7 +25,14 @@ def sf_dir(data_root):
     return data_root / "sf0.001"
 
 
-def test_approx_median_impute(spark, sf_dir):
+@pytest.fixture(params=["sf0.001", "odd"])
+def any_dir(data_root, request):
+    """A clean table, and one with surviving senior-citizen values that can't be read."""
+    return data_root / request.param
+
+
+def test_approx_median_impute(spark, any_dir):
+    sf_dir = any_dir
     got = {r.column_name: r for r in analytics.approx_median_impute(spark, str(sf_dir)).collect()}
     assert set(got) == {"tenure_months", "monthly_charges", "last_activity_days"}
     for c, row in got.items():
@@ -36,7 +43,8 @@ def test_approx_median_impute(spark, sf_dir):
         assert _rank_ok(present, row.median, 0.5, 0.001)
 
 
-def test_approx_winsorize_bounds(spark, sf_dir):
+def test_approx_winsorize_bounds(spark, any_dir):
+    sf_dir = any_dir
     got = {r.column_name: r for r in analytics.approx_winsorize_bounds(spark, str(sf_dir)).collect()}
     for c in ("monthly_charges", "tenure_months"):
         values = _values(sf_dir, q.IMPUTE_MEDIAN_SQL.replace("SELECT customer_id,", f"SELECT {c} AS v, customer_id,", 1))
@@ -66,6 +74,41 @@ def test_approx_distinct_customers(spark, sf_dir):
         assert abs(row.customers - c) <= 0.05 * c
 
 
+def test_sketches_are_made_once_for_each_load_date(spark, sf_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from churnlens.functions.time import utc_date
+    from churnlens.operators import sketches as sk
+    from churnlens.sources.tables import read_snapshots
+
+    raw = read_snapshots(spark, str(sf_dir))
+    last = raw.agg(F.max(utc_date("loaded_at"))).first()[0]
+    folder = str(tmp_path / "sketches")
+    first = sk.update_sketches(raw.where(utc_date("loaded_at") < last), folder).count()
+    both = sk.update_sketches(raw, folder)
+    # customer ids of known dates are not looked at again
+    again = sk.update_sketches(raw.withColumn("customer_id", F.uuid()), folder)
+    assert 0 < first < both.count() == again.count()
+    whole = sk.customer_sketches(raw)
+    key = lambda r: (r.source_file, r.load_date)
+    assert sorted((key(r), r.rows) for r in again.collect()) == sorted((key(r), r.rows) for r in whole.collect())
+    exact = raw.select("customer_id").distinct().count()
+    total = sk.distinct_customers(again, spark.createDataFrame([], "file_name string, feed string")).where("feed = 'ALL'").first()
+    assert abs(total.customers - exact) <= 0.05 * exact and total.rows == raw.count()
+
+
+def test_sketch_cutoff_keeps_the_top(spark):
+    from churnlens.operators.detail import sketch_cutoff, top_k
+
+    scores = [((i * 7919) % 5003 / 5003 if i % 3 else 0.99, f"c{i:05d}") for i in range(20_000)]
+    table = spark.createDataFrame(scores, "score double, customer_id string").repartition(7)
+    want = sorted(scores, key=lambda r: (-r[0], r[1]))
+    for top_n in (1, 60, 4000, 15_000, 30_000):
+        assert [tuple(r) for r in top_k(table, top_n, "score", bounded_score=False).collect()] == want[:top_n]
+    cutoff = sketch_cutoff(table, 60, "score").first()[0]
+    assert 60 <= sum(s >= cutoff for s, _ in scores) <= 400
+
+
 def test_approx_charge_quantiles(spark, sf_dir):
     got = analytics.approx_charge_quantiles(spark, str(sf_dir)).collect()
     names, rows = duckdb_rows(q.CUSTOMER_FEATURES_SQL, sf_dir)

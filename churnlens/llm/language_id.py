@@ -8,7 +8,6 @@ family that won, where languages share most of their words and endings.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import combinations
@@ -36,11 +35,15 @@ WIDTH = 2048
 #: About this many labelled documents of each language are learned from, or all if there are fewer.
 SAMPLE = 800
 
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII letters and all bytes of other characters stay; digits, signs and white space become a space.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether any character is a letter; digits such as ``²`` or ``Ⅷ`` are none."""
+    return any(map(str.isalpha, text or ""))
+
+
 def family_of(language: str) -> str:
     return next((name for name, members in FAMILIES.items() if language in members), f"only {language}")
 
@@ -101,7 +104,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """A language and a certainty from 0 to 1 for each text; ``und`` and 0 without letters."""
-        known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if self.members else []
+        known = [i for i, t in enumerate(texts) if has_letter(t)] if self.members else []
         languages, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
         if not known:
             return languages, scores

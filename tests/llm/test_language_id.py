@@ -20,7 +20,7 @@ def test_held_out_accuracy(spark, data_root):
 def test_odd_rows(spark):
     schema = "doc_id long, text string, lang string, label string, score double"
     rows = [(i, t * (i % 3 + 1), lang, "x", 1.0) for i, (t, lang) in enumerate([("the thing with that ", "en"), ("der und nicht schön ", "de"), ("el niño que ción ", "es")] * 8)]
-    odd = [(None, "the with that", "en", None, None), (100, None, None, None, None), (101, "", "de", None, None), (102, "12 !!", "en", None, None), (103, "THE THING " * 30_000, None, None, None), (103, "und der", None, None, None)]
+    odd = [(None, "the with that", "en", None, None), (100, None, None, None, None), (101, "", "de", None, None), (102, "12 ² ½ Ⅷ !!", "en", None, None), (103, "THE THING " * 30_000, None, None, None), (103, "und der", None, None, None)]
     docs = spark.createDataFrame(rows + odd, schema)
     model = train_languages(docs, "doc_id", "text", "lang")
     got = identify_languages(docs.where("doc_id is null or doc_id >= 100"), model).select("doc.doc_id", "lang_pred", "score").collect()

@@ -95,15 +95,20 @@ def signatures(elements: np.ndarray, bands: Bands) -> np.ndarray:
 
 
 def sketch(elements: np.ndarray) -> bytes:
-    """Sums of one-byte hashes in as many cells as the power of two next to the size of the set.
+    """Sums of one-byte hashes in a power of two of cells, from half as many to as many as there are elements.
 
     A cell that differs between two sets holds an element that differs.
     """
-    cells = 1 << max(4, len(elements).bit_length())
+    cells = 1 << max(4, len(elements).bit_length() - 1)
     sums = np.bincount((elements % np.uint64(cells)).astype(np.int64), weights=(mix(elements) >> np.uint64(56)).astype(float), minlength=cells)
     return sums.astype(np.int64).astype(np.uint8).tobytes()
 
 
+def folded(sketches: list[bytes], cells: int) -> np.ndarray:
+    """Sketches of equal length as rows of ``cells`` cells."""
+    return np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1, cells).sum(axis=1, dtype=np.uint8)
+
+
 def possible_links(group: pd.DataFrame, bands: Bands) -> Iterator[tuple[int, int]]:
     """Pairs of different components that their sketches allow to be linked.
 
@@ -111,15 +116,35 @@ def possible_links(group: pd.DataFrame, bands: Bands) -> Iterator[tuple[int, int
     """
     nodes, roots, sizes, sides = (group[c].to_numpy() for c in ("node", "root", "size", "side"))
     cells = min(map(len, group["sketch"]))
-    folded = np.stack([np.frombuffer(s, np.uint8).reshape(-1, cells).sum(axis=0, dtype=np.uint8) for s in group["sketch"]])
+    rows = np.concatenate([folded([s], cells) for s in group["sketch"]])
     for i in range(len(group)):
         other = (nodes > nodes[i]) & (roots != roots[i]) & ((sides != sides[i]) | (sides < 0))
         other = np.flatnonzero(other)
-        differ = (folded[other] != folded[i]).sum(axis=1)
+        differ = (rows[other] != rows[i]).sum(axis=1)
         for j in other[differ <= bands.most_different(sizes[other] + sizes[i])]:
             yield nodes[i], nodes[j]
 
 
+def plausible(pairs: DataFrame, sketches: DataFrame, bands: Bands) -> DataFrame:
+    """The pairs ``a`` and ``b`` whose sketches allow them to be linked."""
+    side = lambda name: sketches.select(F.col("node").alias(name), F.struct("size", "sketch").alias(f"{name}_side"))
+    joined = pairs.join(side("a"), "a").join(side("b"), "b")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = sum(batch.column(c).field("size").to_numpy() for c in ("a_side", "b_side"))
+            left, right = (np.array(batch.column(c).field("sketch").to_pylist(), dtype=object) for c in ("a_side", "b_side"))
+            lengths = np.array([list(map(len, left)), list(map(len, right))])
+            keep = np.zeros(len(sizes), bool)
+            for m, n in np.unique(lengths, axis=1).T.tolist():
+                own = np.flatnonzero((lengths[0] == m) & (lengths[1] == n))
+                differ = (folded(left[own].tolist(), min(m, n)) != folded(right[own].tolist(), min(m, n))).sum(axis=1)
+                keep[own] = differ <= bands.most_different(sizes[own])
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    return joined.select("a", "b", "a_side", "b_side").mapInArrow(compare, "a long, b long")
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a`` and ``b`` whose whole sets are similar enough."""
     joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("left")), "a")
@@ -164,80 +189,83 @@ def similar_documents(
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task share one list of signatures
         for batch in small(batches):
-            sizes, nodes, found = [], [], []
+            sizes, nodes, sketches, found = [], [], [], []
             for text in batch.column("text").to_pylist():
                 elements = np.unique(shingle_hashes(words(text), width))
                 node = set_node(elements) if len(elements) else None
-                if node is not None and node not in seen:
+                new = node is not None and node not in seen
+                sketches.append(sketch(elements) if new else None)
+                if new:
                     seen.add(node)
                     made = signatures(elements, bands)
                     found.append((np.full(len(made), node), made))
                 sizes.append(len(elements))
                 nodes.append(node)
-            names = ["id", "size", "node", "signature"]
+            names = ["id", "size", "node", "signature", "sketch"]
             ids = batch.column("id")
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.nulls(len(ids), pa.int64())], names
+                [ids, pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.nulls(len(ids), pa.int64()), pa.array(sketches, pa.binary())], names
             )
             for start in range(0, len(found), 500):
                 node, made = (np.concatenate(x) for x in zip(*found[start : start + 500]))
                 none = pa.nulls(len(node), ids.type), pa.nulls(len(node), pa.int64())
-                yield pa.RecordBatch.from_arrays([*none, pa.array(node), pa.array(made)], names)
+                yield pa.RecordBatch.from_arrays([*none, pa.array(node), pa.array(made), pa.nulls(len(node), pa.binary())], names)
 
     # rows of documents pass through the same shuffle, spread by a number of their own
     group = Window.partitionBy("signature", "spread")
     signed = stage(
-        texts.mapInArrow(sign, f"id {kind}, size long, node long, signature long")
+        texts.mapInArrow(sign, f"id {kind}, size long, node long, signature long, sketch binary")
         .withColumn("spread", F.when(F.col("size").isNotNull(), F.xxhash64("id", "node")))
         .withColumns({"first": F.min("node").over(group), "last": F.max("node").over(group)})
         .where("size is not null or first < last")
-        .select("id", "size", "node", "signature"),
+        .select("id", "size", "node", "signature", "sketch"),
         "jaccard_signatures",
     )
     members = signed.where("size is not null").select("id", "size", "node")
     shared = signed.where("size is null").select("signature", "node").distinct()
     busy = shared.groupBy("node").agg(F.count("*").alias("n"))
     middle = shared.join(busy, "node").groupBy("signature").agg(F.max(F.struct("n", "node"))["node"].alias("middle"))
-    # a bitmap of fixed size, made by Spark, marks the numbers of the nodes whose sets are needed
-    number = F.shiftrightunsigned("node", 64 - NUMBER_BITS) + 1
-    marks = (
-        shared.select(number.alias("number")).distinct()
-        .groupBy(F.bitmap_bucket_number("number").alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits"))
-    )
-    wanted = np.zeros(1 << (NUMBER_BITS - 3), np.uint8)
-    for part, bits in marks.collect():
-        wanted[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
-    wanted = docs.sparkSession.sparkContext.broadcast(wanted)
-
-    def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, seen = np.unpackbits(wanted.value, bitorder="little"), set()
-        for batch in small(batches):
-            rows = []
-            for text in batch.column("text").to_pylist():
-                elements = np.unique(shingle_hashes(words(text), width))
-                node = set_node(elements) if len(elements) else None
-                if node is not None and node not in seen and numbers[(node >> (64 - NUMBER_BITS)) % (1 << NUMBER_BITS)]:
-                    rows.append((node, len(elements), elements.astype("<u8").tobytes(), sketch(elements)))
-                    seen.add(node)
-            node, size, elements, sketches = zip(*rows) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(node, pa.int64()), pa.array(size, pa.int64()), pa.array(elements, pa.binary()), pa.array(sketches, pa.binary())],
-                ["node", "size", "elements", "sketch"],
-            )
-
-    sets = stage(
-        texts.select("text").mapInArrow(read_sets, "node long, size long, elements binary, sketch binary").dropDuplicates(["node"]),
-        "jaccard_sets",
-    )
-    with_middle = stage(
+    # a task sends the sketch of a set once
+    sketches = signed.where("sketch is not null").select("node", "size", "sketch").dropDuplicates(["node"])
+    sketches = stage(sketches.join(busy.select("node"), "node", "left_semi"), "jaccard_sketches")
+
+    def sets_in(pairs: DataFrame) -> DataFrame:
+        """The whole sets of the nodes in ``pairs``, read again from the texts."""
+        # a bitmap of fixed size, made by Spark, marks the numbers of the nodes that are needed
+        number = F.shiftrightunsigned("node", 64 - NUMBER_BITS) + 1
+        marks = (
+            pairs.select(F.explode(F.array("a", "b")).alias("node")).select(number.alias("number")).distinct()
+            .groupBy(F.bitmap_bucket_number("number").alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits"))
+        )
+        wanted = np.zeros(1 << (NUMBER_BITS - 3), np.uint8)
+        for part, bits in marks.collect():
+            wanted[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+        wanted = docs.sparkSession.sparkContext.broadcast(wanted)
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            numbers, seen = np.unpackbits(wanted.value, bitorder="little"), set()
+            for batch in small(batches):
+                rows = []
+                for text in batch.column("text").to_pylist():
+                    elements = np.unique(shingle_hashes(words(text), width))
+                    node = set_node(elements) if len(elements) else None
+                    if node is not None and node not in seen and numbers[(node >> (64 - NUMBER_BITS)) % (1 << NUMBER_BITS)]:
+                        rows.append((node, elements.astype("<u8").tobytes()))
+                        seen.add(node)
+                node, elements = zip(*rows) if rows else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(elements, pa.binary())], ["node", "elements"])
+
+        return stage(texts.select("text").mapInArrow(read, "node long, elements binary").dropDuplicates(["node"]), "jaccard_sets")
+
+    with_middle = (
         shared.join(middle, "signature")
         .where("node != middle")
         .select(F.least("node", "middle").alias("a"), F.greatest("node", "middle").alias("b"))
-        .distinct(),
-        "jaccard_pairs",
+        .distinct()
     )
-    links = stage(verified(with_middle, sets, percent), "jaccard_links")
+    with_middle = stage(plausible(with_middle, sketches, bands), "jaccard_pairs")
+    links = stage(verified(with_middle, sets_in(with_middle), percent), "jaccard_links")
     found = components(links)
 
     # groups of more than two that still span several components; one of those with the same nodes
@@ -267,14 +295,15 @@ def similar_documents(
         return pd.DataFrame(possible_links(rows, bands), columns=["a", "b"], dtype="int64")
 
     possible = (
-        rows.join(sets.select("node", "size", "sketch"), "node")
+        rows.join(sketches, "node")
         .groupBy("signature", "i", "j")
         .applyInPandas(search, "a long, b long")
         .distinct()
         .join(with_middle, ["a", "b"], "left_anti")
     )
-    more = stage(verified(possible, sets, percent), "jaccard_links")
-    if not more.isEmpty():
+    possible = stage(possible, "jaccard_pairs")
+    if not possible.isEmpty():
+        more = stage(verified(possible, sets_in(possible), percent), "jaccard_links")
         found = components(links.union(more))
 
     rooted = members.select("id", "size", "node").join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -286,9 +315,16 @@ def similar_documents(
 
 
 def one_of_each_group(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """The documents without those that links lead from to a smaller ``doc_id``."""
-    found = similar_documents(docs, percent, width)
-    return docs.join(found.where("doc_id > component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The documents without those that links lead from to a smaller ``doc_id``.
+
+    A document is known by its id (null last) and text, so one that repeats an id with
+    another text is judged by its own text. Rows that repeat both stay or go
+    together.
+    """
+    keyed = docs.withColumn("_document", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")))
+    found = similar_documents(keyed, percent, width, id_col="_document")
+    dropped = found.where("_document > component_id").select("_document")
+    return keyed.join(dropped, "_document", "left_anti").select(*docs.columns)
 
 
 def document_links(spark: SparkSession, sf_dir: str) -> DataFrame:

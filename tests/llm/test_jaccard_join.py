@@ -66,7 +66,7 @@ def test_odd_rows(spark):
     assert sorted(map(tuple, similar_documents(frame, 90, 3).collect()), key=str) == brute(docs, 90, 3)
     kept = one_of_each_group(frame, 90, 3)
     assert kept.columns == frame.columns
-    assert sorted((r.doc_id or 0 for r in kept.collect())) == [0, 0, 3, 3, 7, 8, 9, 10, 11, 12]
+    assert sorted((r.doc_id or 0 for r in kept.collect())) == [0, 3, 3, 7, 8, 9, 10, 11, 12]
     assert similar_documents(frame.limit(0)).collect() == []
 
 
@@ -74,3 +74,12 @@ def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 200)]
     got = components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.root for r in got} == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 140)}
+
+
+def test_repeated_ids_keep_their_own_texts(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (2, text + " end"), (2, "a clean text of its own words"), (None, "start " + text), (None, None), (3, "")]
+    kept = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    near = {text, text + " end", "start " + text}
+    texts = [r.text for r in kept.collect()]
+    assert len(near & set(texts)) == 1 and len(texts) == 4

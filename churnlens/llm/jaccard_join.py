@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import components
-from churnlens.llm.words import mix, shingle_hashes, small, words
+from churnlens.llm.words import mix, shingle_hashes, short_batches, small, words
 from churnlens.sources.staging import stage
 from churnlens.sources.tables import read_table
 
@@ -182,6 +182,11 @@ def similar_documents(
     name a component only if it has no other id. Sets are known by 64-bit
     hashes.
     """
+    with short_batches(docs.sparkSession):
+        return _similar_documents(docs, percent, width, id_col, text_col)
+
+
+def _similar_documents(docs: DataFrame, percent: int, width: int, id_col: str, text_col: str) -> DataFrame:
     bands = Bands(percent)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()

@@ -9,6 +9,7 @@ log-likelihood ratio; runs that are far more likely random are added.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,7 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 #: Runs that the models look at.
 RUN = r"[A-Za-z0-9+/_-]{20,}"
 #: Ordinary identifiers to learn from.
-IDENTIFIER = r"[A-Za-z]{8,}(?:_[A-Za-z]+)*"
+IDENTIFIER = r"[A-Za-z]{8,}(?:_[A-Za-z]+)*+"
 
 #: Found secrets, and documents with their identifiers, that the models learn from at most and on average.
 SAMPLE = 20_000
@@ -38,7 +39,42 @@ SAMPLE_DOCUMENTS = 2_000
 #: A run is added if it is at least a million times as likely under the model of random strings.
 LEAST_RATIO = log(1_000_000)
 
-SPAN = "array<struct<start:int,rank:int,end:int,value:string>>"
+SPAN = "struct<start:int,rank:int,end:int,value:string>"
+#: Array elements that are gathered before they are added to the others.
+BLOCK = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _scan(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """The spans that ``step`` finds going through ``items`` in order, null ones left out.
+
+    ``step`` takes what is known so far and an item, and gives what is known
+    after it and a span or null. Spans are gathered in blocks: adding each one
+    to all before it would take time that grows with the square of their number.
+    """
+
+    def state(known: Column, found: Column) -> Column:
+        return F.struct(known.alias("known"), found.alias("found"))
+
+    none = F.array().cast(f"array<{SPAN}>")
+
+    def add(before: Column, item: Column) -> Column:
+        known, span = step(before["known"], item)
+        return state(known, F.when(span.isNotNull(), F.concat(before["found"], F.array(span))).otherwise(before["found"]))
+
+    def through(all_items: Column) -> Column:
+        def add_block(blocks: Column, first: Column) -> Column:
+            known = F.element_at(blocks, -1)["known"]
+            return F.concat(blocks, F.array(F.aggregate(F.slice(all_items, first, F.lit(BLOCK)), state(known, none), add)))
+
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(all_items), F.lit(1)), F.lit(BLOCK))
+        return F.flatten(F.aggregate(firsts, F.array(state(start, none)), add_block)["found"])
+
+    return _with(items, through)
 
 
 def spans(text: Column, pattern: str, rank: int, group: int = 0, least: int = 0) -> Column:
@@ -52,21 +88,37 @@ def spans(text: Column, pattern: str, rank: int, group: int = 0, least: int = 0)
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
+    def locate(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), part["value"].alias("value"))
-        good = F.coalesce(F.length(part["value"]) >= least, F.lit(False))
-        return F.struct(end.alias("at"), F.when(good, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
+        return end, F.when(F.length(part["value"]) >= least, span)
+
+    return F.when(text.rlike(pattern), _scan(parts, F.lit(0), locate)).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
+def apart(runs: Column, known: Column) -> Column:
+    """The ``runs`` that overlap none of the ``known`` spans; runs don't overlap each other.
+
+    Both are gone through once, by start. A run is held back until the next
+    one begins, as a known span may still start inside it.
+    """
+    last = F.struct(F.lit(2**31 - 1).alias("start"), F.lit(ORDER.index(RANDOM)).alias("rank"), F.lit(2**31 - 1).alias("end"), F.lit("").alias("value"))
 
-    found = F.aggregate(parts, empty, add)["found"]
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPAN))
+    def check(so_far: Column, span: Column) -> tuple[Column, Column]:
+        is_run, held = span["rank"] == ORDER.index(RANDOM), so_far["held"]
+        reach = F.when(is_run, so_far["reach"]).otherwise(F.greatest(so_far["reach"], span["end"]))
+        holds = F.when(is_run, F.when(span["start"] >= so_far["reach"], span)).when(span["start"] >= held["end"], held)
+        return F.struct(reach.alias("reach"), holds.alias("held")), F.when(is_run, held)
 
+    nothing = F.struct(F.lit(0).alias("reach"), F.lit(None).cast(SPAN).alias("held"))
+    return F.when(F.size(runs) == 0, runs).otherwise(_scan(F.array_sort(F.concat(runs, known, F.array(last))), nothing, check))
 
-def _overlaps(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+def _neighbours(items: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """``join`` of each item and the next one."""
+    return _with(items, lambda i: F.zip_with(F.slice(i, F.lit(1), F.greatest(F.size(i) - 1, F.lit(0))), F.slice(i, F.lit(2), F.size(i)), join))
 
 
 def log_ratios(samples: DataFrame) -> Column | None:
@@ -76,9 +128,7 @@ def log_ratios(samples: DataFrame) -> Column | None:
     character after the one before it; where pairs are rare, the character's
     own frequency counts more. Without ordinary samples there is no model.
     """
-    pairs = samples.where("length(value) > 1").select(
-        "secret", F.explode(F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substr("value", i, F.lit(2)))).alias("pair")
-    )
+    pairs = samples.select("secret", F.explode(_neighbours(F.split("value", ""), lambda a, b: F.concat(a, b))).alias("pair"))
     counts = {(r.secret, r.pair): r.n for r in pairs.where(F.col("pair").rlike("^[A-Za-z0-9+/_-]{2}$")).groupBy("secret", "pair").agg(F.count("*").alias("n")).collect()}
     if not any(not secret for secret, _ in counts):
         return None
@@ -97,12 +147,8 @@ def log_ratios(samples: DataFrame) -> Column | None:
 
 def log_ratio(value: Column, ratios: Column) -> Column:
     """Log-likelihood ratio of a string of ``ALPHABET`` characters: above 0, random is likelier."""
-
-    def code(at: Column) -> Column:
-        return F.position(F.substr(value, at, F.lit(1)), F.lit(ALPHABET)) - 1
-
-    steps = F.sequence(F.lit(1), F.length(value) - 1)
-    return F.aggregate(steps, F.lit(0.0), lambda total, i: total + F.get(ratios, code(i) * len(ALPHABET) + code(i + 1)))
+    codes = F.transform(F.split(value, ""), lambda c: F.position(c, F.lit(ALPHABET)) - 1)
+    return F.aggregate(_neighbours(codes, lambda a, b: F.get(ratios, a * len(ALPHABET) + b)), F.lit(0.0), lambda total, ratio: total + ratio)
 
 
 def scan_secrets(
@@ -140,10 +186,7 @@ def scan_secrets(
     ratios = log_ratios(samples)
     if ratios is None:
         return found.select(F.col("id").alias(id_col), F.array_sort("known").alias("spans"))
-    added = F.filter(
-        "runs",
-        lambda run: ~F.exists("known", lambda k: _overlaps(run, k)) & (log_ratio(run["value"], ratios) >= LEAST_RATIO),
-    )
+    added = F.filter(apart(F.col("runs"), F.col("known")), lambda run: log_ratio(run["value"], ratios) >= LEAST_RATIO)
     return found.select(F.col("id").alias(id_col), F.array_sort(F.concat("known", added)).alias("spans"))
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from churnlens.functions import exact_parts, exact_sum, parse_number
 from churnlens.functions.time import utc_midnight, utc_month
 from churnlens.operators.cleaning import missing_tokens, normalize_flag
 from churnlens.operators.detail import DETAIL_SCORE
+from churnlens.sources.staging import stage
 
 DRIVER_ATTRIBUTES = (
     "contract_type", "payment_method", "internet_service", "phone_service", "gender", "senior_citizen", "partner",
@@ -161,3 +165,75 @@ def churn_drivers(features: DataFrame) -> DataFrame:
         .withColumn("chi_squared", F.when(known, F.col("sum")))
         .select("attribute", "levels", "chi_squared", F.sqrt(F.col("chi_squared") / F.col("rows")).alias("cramers_v"))
     )
+
+
+def cohort_retention(raw: DataFrame) -> DataFrame:
+    """Customers first seen in a month, and how many were subscribed at the end of each month since.
+
+    Months are those of extraction, so late files count where they belong. A
+    customer's state can only change in a month with a record of them: what
+    changes is added up by cohort, and customers are not copied to every month.
+    """
+    known = normalize_flag(missing_tokens(raw, ["customer_id"])).where(F.col("customer_id").isNotNull())
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    active = (F.col("latest.churn_flag") == 0).cast("bigint")
+    changes = (
+        known.groupBy("customer_id", utc_month("extracted_at").alias("month"))
+        .agg(F.max(F.struct("extracted_at", "record_id", "churn_flag")).alias("latest"))
+        .select(
+            "month",
+            F.first("month").over(by_month).alias("cohort"),
+            (active - F.lag(active, 1, 0).over(by_month)).alias("change"),
+        )
+        .groupBy("cohort", "month")
+        .agg(F.count_if(F.col("month") == F.col("cohort")).alias("joined"), F.sum("change").alias("change"))
+    )
+    last = raw.agg(F.max(utc_month("extracted_at")).alias("last"))
+    later = F.explode(F.sequence("month", "last", F.expr("interval 1 month"))).alias("month")
+    return (
+        changes.crossJoin(F.broadcast(last))  # one row
+        .select("cohort", later, "joined", "change")
+        .groupBy("cohort", "month")
+        .agg(F.sum("joined").alias("customers"), F.sum("change").alias("retained"))
+        .withColumn("retention", F.col("retained") / F.col("customers"))
+    )
+
+
+def churn_patterns(features: DataFrame, min_share: float = 0.05) -> DataFrame:
+    """Churn of every combination of up to three attribute values that at least ``min_share`` of all customers have.
+
+    Customers are first counted by all their attributes together. A
+    combination can't be more frequent than its parts, so only values that are
+    frequent alone are combined; there are at most 1 / ``min_share`` of them per
+    attribute. A null is not a value.
+    """
+    sums = [F.sum(c).alias(c) for c in ("customers", "churned")]
+    counted = features.groupBy(*[F.col(c).cast("string").alias(c) for c in DRIVER_ATTRIBUTES]).agg(
+        F.count("*").alias("customers"), F.sum("churn_flag").alias("churned")
+    )
+    counted = stage(counted, "attribute_counts")
+    total = counted.agg(*sums).first()
+    least = max(1, ceil(Decimal(str(min_share)) * (total.customers or 0)))
+    entries = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("value")) for c in DRIVER_ATTRIBUTES])
+    values = counted.select("customers", F.inline(entries)).groupBy("attribute", "value").agg(sums[0])
+    frequent = [(r.attribute, r.value) for r in values.where((F.col("customers") >= least) & F.col("value").isNotNull()).collect()]
+    kept = [F.when(F.col(c).isin([v for a, v in frequent if a == c]), F.col(c)).alias(c) for c in DRIVER_ATTRIBUTES]
+
+    rest = F.filter(entries, lambda e: e["value"].isNotNull())
+    found = counted.select("customers", "churned", *kept).groupBy(*DRIVER_ATTRIBUTES).agg(*sums)
+    found = found.select("customers", "churned", rest.alias("rest"))
+    places = ["first", "second", "third"]
+    for i, place in enumerate(places):
+        # either nothing more, or one of the attributes behind those chosen so far
+        choices = F.concat(F.array(F.lit(None)), F.col("rest"))
+        behind = F.slice("rest", F.col("at") + 1, F.when(F.col("at") > 0, F.size("rest")).otherwise(0))
+        found = found.select("customers", "churned", "rest", *places[:i], F.posexplode(choices).alias("at", place)).withColumn("rest", behind)
+    names = [F.col(place)[part].alias(f"{part}_{i}") for i, place in enumerate(places, 1) for part in ("attribute", "value")]
+    rate = F.col("churned") / F.col("customers")
+    return (
+        found.where("first IS NOT NULL")
+        .groupBy(*places)
+        .agg(*sums)
+        .where(F.col("customers") >= least)
+        .select(*names, "customers", "churned", rate.alias("churn_rate"), F.try_divide(rate, F.lit((total.churned or 0) / (total.customers or 1))).alias("lift"))
+    )

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlens.operators import drift
 from churnlens.operators import features as ft
 from churnlens.operators import quality as qo
 from churnlens.plans.batch import cleaning_of_latest, cleaning_run, deduped_records, raw_snapshots
@@ -93,3 +94,8 @@ def churn_by_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = cleaning_run(raw_snapshots(spark, sf_dir), keep=("source_file",))
     features = ft.customer_features(run.clean)
     return qo.churn_by_feed(features, read_export_files(spark, sf_dir))
+
+
+def monthly_input_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per load month and raw column: how far the delivered values moved from those of the month before."""
+    return drift.monthly_input_drift(raw_snapshots(spark, sf_dir))

@@ -170,3 +170,39 @@ FROM features f
 JOIN dedup d ON d.customer_id IS NOT DISTINCT FROM f.customer_id
 LEFT JOIN export_files e ON e.file_name = d.source_file
 GROUP BY e.feed"""
+
+_VALUES = " UNION ALL ".join(
+    f"SELECT month, '{c}' AS column_name, {c} IS NULL AS missing, "
+    + (f"{_num(c)} AS num, NULL::VARCHAR AS txt" if c in NUMERIC_COLUMNS else f"NULL::DOUBLE AS num, {c} AS txt")
+    + " FROM records"
+    for c in REQUIRED_COLUMNS
+    if c != "customer_id"
+)
+
+MONTHLY_INPUT_DRIFT_SQL = f"""WITH {TOKENS_CTE},
+records AS (
+  SELECT *, CAST(date_trunc('month', loaded_at) AS DATE) AS month FROM tok
+  QUALIFY row_number() OVER (PARTITION BY record_id) = 1
+),
+long AS ({_VALUES}),
+months AS (
+  SELECT *, lag(month) OVER w AS month_before, lag(known) OVER w AS known_before FROM (
+    SELECT month, column_name, count(*) AS records, count_if(missing) AS missing, count(num) + count(txt) AS known
+    FROM long GROUP BY ALL
+  ) WINDOW w AS (PARTITION BY column_name ORDER BY month)
+),
+compared AS (
+  SELECT m.month, column_name, num, txt,
+    count_if(l.month = m.month) * m.known_before - count_if(l.month = m.month_before) * m.known AS difference
+  FROM months m JOIN long l USING (column_name)
+  WHERE l.month IN (m.month, m.month_before) AND (num IS NOT NULL OR txt IS NOT NULL)
+  GROUP BY m.month, column_name, num, txt, m.known, m.known_before
+),
+summed AS (SELECT *, sum(difference) OVER (PARTITION BY month, column_name ORDER BY num) AS upto FROM compared),
+distances AS (
+  SELECT month, column_name, CASE WHEN count(num) > 0 THEN max(abs(upto)) ELSE sum(abs(difference)) / 2 END AS distance
+  FROM summed GROUP BY ALL
+)
+SELECT month, column_name, records, missing / records AS missing_share,
+  CASE WHEN known > 0 AND known_before > 0 THEN distance / (CAST(known AS DOUBLE) * known_before) END AS drift
+FROM months LEFT JOIN distances USING (month, column_name)"""

@@ -91,3 +91,13 @@ def published_segment_changes(spark: SparkSession, sf_dir: str, output_dir: str
 def customer_status_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """History dimension: since when and until when each customer had a contract type and churn status."""
     return status_periods(raw_snapshots(spark, sf_dir))
+
+
+def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Of the customers first seen in a month, how many were still subscribed at the end of each later month."""
+    return rt.cohort_retention(raw_snapshots(spark, sf_dir))
+
+
+def churn_patterns(spark: SparkSession, sf_dir: str, min_share: float = 0.05) -> DataFrame:
+    """Combinations of customer attributes with their churn, to find groups that leave more or less than others."""
+    return rt.churn_patterns(features_of(raw_snapshots(spark, sf_dir)), min_share)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from churnlens.plans.batch_sql import _CONTRACT, SEGMENT_EXTRACT_HISTORY_SQL, TOKENS_CTE
+from itertools import combinations
+
+from churnlens.operators.retention import DRIVER_ATTRIBUTES
+from churnlens.plans.batch_sql import _CONTRACT, CUSTOMER_FEATURES_SQL, SEGMENT_EXTRACT_HISTORY_SQL, TOKENS_CTE
 from churnlens.plans.quality_sql import _FLAG
 from churnlens.schema import SEGMENT_KEYS
 
@@ -46,3 +49,39 @@ SELECT customer_id, min(extracted_at) AS valid_from,
   any_value(contract_type) AS contract_type, any_value(churn_flag) AS churn_flag, count(*) AS records
 FROM runs GROUP BY customer_id, run
 """
+
+COHORT_RETENTION_SQL = f"""
+WITH {TOKENS_CTE},
+records AS (
+  SELECT DISTINCT customer_id, record_id, extracted_at, {_FLAG} AS churned FROM tok WHERE customer_id IS NOT NULL
+),
+cohorts AS (SELECT customer_id, date_trunc('month', min(extracted_at)) AS cohort FROM records GROUP BY customer_id),
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(extracted_at)), date_trunc('month', max(extracted_at)), INTERVAL 1 MONTH)) AS month
+  FROM subscriber_snapshots
+),
+states AS (
+  SELECT customer_id, cohort, month, arg_max(churned, (extracted_at, record_id)) AS churned
+  FROM cohorts JOIN months ON month >= cohort JOIN records USING (customer_id)
+  WHERE extracted_at < month + INTERVAL 1 MONTH GROUP BY ALL
+)
+SELECT CAST(cohort AS DATE) AS cohort, CAST(month AS DATE) AS month, count(*) AS customers,
+  count_if(churned = 0) AS retained, count_if(churned = 0) / count(*) AS retention
+FROM states GROUP BY cohort, month
+"""
+
+
+def _pattern_sql(attributes: tuple[str, ...]) -> str:
+    """Counts for each combination of values of one to three attributes."""
+    named = [(f"'{a}'", f"CAST({a} AS VARCHAR)") for a in attributes] + [("NULL", "NULL")] * (3 - len(attributes))
+    columns = ", ".join(f"{a}::VARCHAR AS attribute_{i}, {v}::VARCHAR AS value_{i}" for i, (a, v) in enumerate(named, 1))
+    return f"SELECT {columns}, count(*) AS customers, sum(churn_flag)::BIGINT AS churned FROM features GROUP BY {', '.join(attributes)}"
+
+
+CHURN_PATTERNS_SQL = f"""
+WITH features AS MATERIALIZED ({CUSTOMER_FEATURES_SQL}),
+patterns AS ({" UNION ALL ".join(_pattern_sql(c) for n in (1, 2, 3) for c in combinations(DRIVER_ATTRIBUTES, n))}),
+total AS (SELECT count(*) AS n, avg(churn_flag) AS rate FROM features)
+SELECT patterns.*, churned / customers AS churn_rate, churned / customers / nullif(rate, 0) AS lift
+FROM patterns, total WHERE customers * 20 >= n
+"""

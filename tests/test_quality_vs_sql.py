@@ -20,6 +20,7 @@ CASES = {
     "file_header_check": (quality.file_header_check, q.FILE_HEADER_CHECK_SQL),
     "file_quality_scorecard": (quality.file_quality_scorecard, q.FILE_QUALITY_SCORECARD_SQL),
     "senior_flag_quarantine": (quality.senior_flag_quarantine, q.SENIOR_FLAG_QUARANTINE_SQL),
+    "monthly_input_drift": (quality.monthly_input_drift, q.MONTHLY_INPUT_DRIFT_SQL),
     "churn_by_feed": (quality.churn_by_feed, q.CHURN_BY_FEED_SQL),
 }
 

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from churnlens.operators import drift
 from churnlens.operators import retention as rt
-from churnlens.plans import retention
+from churnlens.plans import retention, retention_sql
 from churnlens.schema import REQUIRED_COLUMNS
+from compare import assert_same_rows
 
 # Made-up customer attributes that add nothing to the risk score.
 PLAIN = dict.fromkeys(REQUIRED_COLUMNS, "Yes") | {
@@ -117,3 +121,50 @@ def test_churn_drivers(spark):
     assert found["gender"] == (1, None, None)
     stayed = spark.createDataFrame([r | {"churn_flag": 0} for r in rows])
     assert {tuple(r)[2:] for r in rt.churn_drivers(stayed).collect()} == {(None, None)}
+
+
+def test_cohorts(spark):
+    seen = [("a", 1, "no"), ("a", 3, "yes"), ("a", 5, "no"), ("b", 1, "yes"), ("c", 3, "no"), ("NA", 6, "no")]
+    rows = [(i, c, day(month, 9), flag) for i, (c, month, flag) in enumerate(seen)]
+    rows += [rows[0], (9, "c", day(3, 9), "yes"), (8, "b", day(1, 8), "no")]  # a copy, a tie in time, an older record
+    raw = spark.createDataFrame(rows, "record_id long, customer_id string, extracted_at timestamp, churn_flag string")
+    found = [(r.cohort.month, r.month.month, r.customers, r.retained, r.retention) for r in rt.cohort_retention(raw).collect()]
+    first = [(1, m, 2, kept, kept / 2) for m, kept in zip(range(1, 7), (1, 1, 0, 0, 1, 1))]
+    assert sorted(found) == first + [(3, m, 1, 0, 0.0) for m in range(3, 7)]
+    assert rt.cohort_retention(raw.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_cohorts_match_sql(spark, data_root, scale):
+    folder = data_root / scale
+    assert_same_rows(retention.cohort_retention(spark, str(folder)), retention_sql.COHORT_RETENTION_SQL, folder)
+
+
+def test_churn_patterns(spark, data_root):
+    folder = data_root / "sf0.001"
+    assert_same_rows(retention.churn_patterns(spark, str(folder)), retention_sql.CHURN_PATTERNS_SQL, folder)
+    same = dict.fromkeys(rt.DRIVER_ATTRIBUTES)
+    rows = [same | {"churn_flag": int(i < 5), "gender": "f" if i < 10 else "m", "partner": "y" if i else "n"} for i in range(20)]
+    features = spark.createDataFrame(rows, "churn_flag int, " + ", ".join(f"{c} string" for c in rt.DRIVER_ATTRIBUTES))
+    found = {tuple(r)[:4]: tuple(r)[6:] for r in rt.churn_patterns(features, 0.5).collect()}
+    assert found == {
+        ("gender", "f", None, None): (10, 5, 0.5, 2.0),
+        ("gender", "m", None, None): (10, 0, 0.0, 0.0),
+        ("partner", "y", None, None): (19, 4, 4 / 19, 4 / 19 / 0.25),
+        ("gender", "m", "partner", "y"): (10, 0, 0.0, 0.0),
+    }
+    assert rt.churn_patterns(features.limit(0)).collect() == []
+
+
+def test_drift_of_delivered_values(spark):
+    raw = snapshots(
+        spark,
+        (1, 1, "a", {"tenure_months": "1", "gender": "f"}), (2, 1, "b", {"tenure_months": "2.0", "gender": "m"}),
+        (3, 3, "a", {"tenure_months": "2", "gender": "f"}), (3, 3, "a", {"tenure_months": "2", "gender": "f"}),
+        (4, 3, "b", {"tenure_months": "x", "gender": "NA"}), (5, 4, "b", {"tenure_months": "x", "gender": "f"}),
+    )
+    found = {(r.month.month, r.column_name): tuple(r)[2:] for r in drift.monthly_input_drift(raw).collect()}
+    assert len(found) == 3 * (len(REQUIRED_COLUMNS) - 1)
+    assert [found[m, "tenure_months"] for m in (1, 3, 4)] == [(2, 0.0, None), (2, 0.0, 0.5), (1, 0.0, None)]
+    assert [found[m, "gender"] for m in (1, 3, 4)] == [(2, 0.0, None), (2, 0.5, 0.5), (1, 0.0, 0.0)]
+    assert found[3, "partner"] == (2, 0.0, 0.0)

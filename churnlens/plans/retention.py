@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from churnlens.functions import parse_number
 from churnlens.functions.time import utc_midnight, utc_month
 from churnlens.operators import features as ft
+from churnlens.operators import notes
 from churnlens.operators import retention as rt
 from churnlens.operators.detail import high_risk_detail
 from churnlens.operators.periods import status_periods
@@ -101,3 +102,8 @@ def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
 def churn_patterns(spark: SparkSession, sf_dir: str, min_share: float = 0.05) -> DataFrame:
     """Combinations of customer attributes with their churn, to find groups that leave more or less than others."""
     return rt.churn_patterns(features_of(raw_snapshots(spark, sf_dir)), min_share)
+
+
+def note_churn_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words that are more or less frequent in the support notes of customers who left."""
+    return notes.note_churn_terms(raw_snapshots(spark, sf_dir))

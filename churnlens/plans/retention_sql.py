@@ -85,3 +85,27 @@ total AS (SELECT count(*) AS n, avg(churn_flag) AS rate FROM features)
 SELECT patterns.*, churned / customers AS churn_rate, churned / customers / nullif(rate, 0) AS lift
 FROM patterns, total WHERE customers * 20 >= n
 """
+
+NOTE_CHURN_TERMS_SQL = f"""
+WITH {TOKENS_CTE},
+noted AS (
+  SELECT DISTINCT tok.customer_id, unnest(regexp_extract_all(lower(agent_notes), '[\\p{{L}}\\p{{M}}]+')) AS word
+  FROM tok JOIN subscriber_snapshots raw USING (record_id) WHERE tok.customer_id IS NOT NULL
+),
+flags AS (
+  SELECT customer_id, arg_max({_FLAG}, record_id) AS churned FROM tok
+  WHERE customer_id IN (SELECT customer_id FROM noted) GROUP BY customer_id
+),
+total AS (SELECT count(*) AS everyone, sum(churned) AS gone FROM flags),
+counts AS (SELECT word, count(*) AS customers, sum(churned)::BIGINT AS churned FROM noted JOIN flags USING (customer_id) GROUP BY word),
+cells AS (
+  SELECT word, unnest([churned, customers - churned, gone - churned, everyone - customers - gone + churned]) AS seen,
+    unnest([customers * gone, customers * (everyone - gone), (everyone - customers) * gone,
+      (everyone - customers) * (everyone - gone)]) / everyone AS expected
+  FROM counts, total
+),
+tests AS (SELECT word, CASE WHEN min(expected) > 0 THEN sum((seen - expected) ** 2 / expected) END AS chi_squared FROM cells GROUP BY word)
+SELECT word, customers, churned, churned / customers AS churn_rate,
+  churned / customers / nullif(gone / everyone, 0) AS lift, chi_squared
+FROM counts JOIN tests USING (word), total
+"""

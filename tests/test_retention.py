@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from churnlens.operators import drift
+from churnlens.operators import drift, notes
 from churnlens.operators import retention as rt
 from churnlens.plans import retention, retention_sql
 from churnlens.schema import REQUIRED_COLUMNS
@@ -168,3 +168,24 @@ def test_drift_of_delivered_values(spark):
     assert [found[m, "tenure_months"] for m in (1, 3, 4)] == [(2, 0.0, None), (2, 0.0, 0.5), (1, 0.0, None)]
     assert [found[m, "gender"] for m in (1, 3, 4)] == [(2, 0.0, None), (2, 0.5, 0.5), (1, 0.0, 0.0)]
     assert found[3, "partner"] == (2, 0.0, 0.0)
+
+
+def test_words_of_notes(spark):
+    # notes made up for the test
+    rows = [
+        (1, "a", "no", "Déjà-vu: moving MOVING 12"), (2, "a", "yes", None), (3, "b", "no", "moving, e\u0301t\u00e9"), (4, "c", "yes", "déjà"),
+        (5, "d", "no", "12 -"), (6, "NA", "yes", "moving"), (7, "e", "no", "vu"), (7, "e", "no", "vu"),
+    ]
+    raw = spark.createDataFrame(rows, "record_id long, customer_id string, churn_flag string, agent_notes string")
+    found = {r.word: tuple(r)[1:] for r in notes.note_churn_terms(raw).collect()}
+    assert found == {
+        "déjà": (2, 2, 1.0, 2.0, 4.0), "vu": (2, 1, 0.5, 1.0, 0.0), "moving": (2, 1, 0.5, 1.0, 0.0), "e\u0301t\u00e9": (1, 0, 0.0, 0.0, pytest.approx(4 / 3)),
+    }
+    assert [tuple(r)[1:] for r in notes.note_churn_terms(raw.where("record_id = 7")).collect()] == [(1, 0, 0.0, None, None)]
+    assert notes.note_churn_terms(raw.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_words_of_notes_match_sql(spark, data_root, scale):
+    folder = data_root / scale
+    assert_same_rows(retention.note_churn_terms(spark, str(folder)), retention_sql.NOTE_CHURN_TERMS_SQL, folder, digits=8)

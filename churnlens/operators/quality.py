@@ -154,21 +154,18 @@ def late_record_report(raw: DataFrame, threshold_hours: float = 24.0) -> DataFra
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
-    """One row per ``record_id``: repeated loads of a record are identical, so any copy will do."""
-    return raw.dropDuplicates(["record_id"])
+    """One row per ``record_id`` with its number of ``copies``.
 
+    Repeated loads of a record are identical, so any copy will do. Few records
+    repeat, so rows are sorted after they are dealt out, not before as well.
+    """
+    rest = [F.first(c).alias(c) for c in raw.columns if c != "record_id"]
+    return raw.repartition("record_id").groupBy("record_id").agg(*rest, F.count(F.lit(1)).alias("copies"))
 
-def reload_duplicates(raw: DataFrame) -> DataFrame:
-    """Records loaded more than once, with their file, customer id and number of copies."""
-    return (
-        raw.groupBy("record_id")
-        .agg(
-            F.first("source_file").alias("source_file"),
-            F.first("customer_id").alias("customer_id"),
-            F.count(F.lit(1)).alias("copies"),
-        )
-        .where(F.col("copies") > 1)
-    )
+
+def reload_duplicates(distinct: DataFrame) -> DataFrame:
+    """Of the :func:`distinct_records`, those loaded more than once, with their file, customer id and number of copies."""
+    return distinct.where(F.col("copies") > 1).select("record_id", "source_file", "customer_id", "copies")
 
 
 def manifest_reconcile(files: DataFrame, raw: DataFrame) -> DataFrame:

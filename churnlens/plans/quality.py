@@ -41,11 +41,10 @@ def reload_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Records loaded more than once with their copy counts.
 
     The table of distinct records is written to the shared folder as a side
-    output, so later jobs can read each record once.
+    output, so later jobs can read each record once. It holds the copy counts
+    too, so the report is read from it.
     """
-    raw = raw_snapshots(spark, sf_dir)
-    stage(qo.distinct_records(raw), "distinct_records")
-    return qo.reload_duplicates(raw)
+    return qo.reload_duplicates(stage(qo.distinct_records(raw_snapshots(spark, sf_dir)), "distinct_records"))
 
 
 def manifest_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -45,6 +45,17 @@ def test_quality_windows_count_each_record_once_and_close_once(spark, tmp_path):
     assert [r[0] for r in emitted.select("window_start").collect()] == [day]
 
 
+def test_distinct_records_are_written_and_sorted_once(spark, data_root, monkeypatch):
+    written = []
+    monkeypatch.setattr(quality, "stage", lambda df, purpose: written.append(df) or df)
+    raw = batch.raw_snapshots(spark, str(data_root / "sf0.001"))
+    repeats = quality.reload_duplicates(spark, str(data_root / "sf0.001")).agg(F.sum(F.col("copies") - 1)).first()[0]
+    (distinct,) = written
+    assert distinct.count() == raw.select("record_id").distinct().count() == raw.count() - repeats
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+
+
 def test_dictionary_is_written_beside_the_extracts(spark, data_root, tmp_path):
     out = str(tmp_path / "out")
     dictionary = batch.data_dictionary(spark, str(data_root / "sf0.001"), out).collect()

@@ -60,6 +60,16 @@ def test_keep_last_dedup_keeps_whole_last_row(spark):
     assert kept == [(2, "20"), (3, None), (5, "y")]
 
 
+def test_keep_last_dedup_broadcasts_no_ids(spark):
+    """Spark takes these rows for few, as it does not know how many ``explode`` makes."""
+    ids = F.concat((F.col("id") % 10).cast("string"), F.lit("#"), F.col("copy").cast("string"))
+    rows = spark.range(100).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(999))))
+    rows = rows.select(F.struct("copy", "id").alias("record_id"), ids.alias("customer_id"))
+    kept = cl.dedup_keep_last(rows)
+    assert kept.count() == 10_000
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_missing_tokens_exact(spark):
     values = ["NA", "None", "", " ", " NA", "none", "#N/A N/A", "-1.#QNAN", "ok"]
     df = cl.missing_tokens(one_column(spark, values).withColumnRenamed("v", "gender"), ["gender"])

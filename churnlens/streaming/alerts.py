@@ -1,20 +1,17 @@
 """Alerts about customers whose newest record lifts them to the high-risk level.
 
-Records are read as files land, which must happen in order of loading. Spark
-keeps the last record of each customer as state, and its file sink lists the
-alerts of each finished batch, so an alert is given exactly once, also if a
-run stops and starts again.
+Records are read as files land, which must happen in order of loading. Each
+batch compares the scores of its records with the last one of each customer
+before it. Its alerts and the new last scores are published together, with the
+number of the batch, so an alert is given exactly once, also if a run stops and
+starts again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from churnlens.functions import strip_ws
@@ -22,12 +19,15 @@ from churnlens.operators import features as ft
 from churnlens.operators.cleaning import coerce_numeric, missing_tokens
 from churnlens.operators.detail import DETAIL_SCORE
 from churnlens.schema import NUMERIC_COLUMNS
+from churnlens.sources import sinks
+from churnlens.sources.staging import stage
 from churnlens.sources.tables import is_missing_path
-from churnlens.streaming.snapshots import snapshot_stream
+from churnlens.streaming.snapshots import run_stream, snapshot_stream
 
 ALERTS = "record_id long, customer_id string, loaded_at timestamp, churn_risk_score int, previous_score int"
-RISEN = "record_id long, customer_id string, loaded long, churn_risk_score int, previous_score int"
-LAST = "loaded long, record_id long, score int"
+LAST = "customer_id string, loaded long, record_id long, score int, batch long"
+ALERTS_NAME = "high_risk_alerts"
+LAST_NAME = "last_risk_scores"
 
 
 def record_scores(raw: DataFrame) -> DataFrame:
@@ -42,32 +42,41 @@ def record_scores(raw: DataFrame) -> DataFrame:
     return read.select("customer_id", F.unix_micros("loaded_at").alias("loaded"), "record_id", ft.risk_score().alias("score"))
 
 
-def risen(threshold: int):
-    """Function for one customer's new records that gives those where the score reaches ``threshold``.
+def compared_scores(scores: DataFrame, last: DataFrame, threshold: int) -> DataFrame:
+    """New ``scores`` in order after each customer's ``last`` one, with ``previous_score``, ``rises`` and ``newest``.
 
-    Three numbers a record are held at a time, for the files of one batch.
-    Copies and records from before the last one seen are left out.
+    ``rises`` marks records that reach the threshold from below it, ``newest``
+    the one record of each customer to compare with next. Copies and records
+    from before the last one seen don't rise.
     """
-
-    def apply(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        order = ["loaded", "record_id"]
-        rows = pd.concat([part[[*order, "score"]] for part in parts]).drop_duplicates(order).sort_values(order)
-        last = state.get if state.exists else None
-        if last:
-            rows = rows[(rows["loaded"] > last[0]) | ((rows["loaded"] == last[0]) & (rows["record_id"] > last[1]))]
-        if rows.empty:
-            return
-        state.update(tuple(int(v) for v in rows.iloc[-1]))
-        scores = rows["score"].astype("Int32")
-        before = scores.shift()
-        if last:
-            before.iloc[0] = last[2]
-        found = pd.DataFrame(
-            {"record_id": rows["record_id"], "customer_id": key[0], "loaded": rows["loaded"], "churn_risk_score": scores, "previous_score": before}
+    rows = scores.withColumn("seen", F.lit(False)).unionByName(last.select(*scores.columns, F.lit(True).alias("seen")))
+    customer = Window.partitionBy("customer_id")
+    in_order = customer.orderBy("loaded", "record_id")
+    place = F.struct("loaded", "record_id")
+    before = F.coalesce("previous_score", F.lit(threshold - 1))
+    return (
+        rows.withColumns(
+            {
+                "previous_score": F.lag("score").over(in_order),
+                "newest": F.lead("record_id").over(in_order).isNull(),
+                "reached": F.max(F.when(F.col("seen"), place)).over(customer),
+            }
         )
-        yield found[(scores >= threshold) & (before.fillna(threshold - 1) < threshold)]
+        .withColumn("rises", (F.col("reached").isNull() | (place > F.col("reached"))) & (F.col("score") >= threshold) & (before < threshold))
+        .drop("seen", "reached")
+    )
+
 
-    return apply
+def given_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The alerts of all published batches."""
+    try:
+        runs = spark.read.text(sinks.marker_folder(output_dir)).select(F.col("value").alias("run_id"))
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        return spark.createDataFrame([], ALERTS)
+    alerts = spark.read.schema(f"{ALERTS}, run_id string").parquet(sinks.dataset_folder(output_dir, ALERTS_NAME, "parquet"))
+    return alerts.join(runs, "run_id", "left_semi").drop("run_id")
 
 
 def run_high_risk_alerts(
@@ -76,25 +85,33 @@ def run_high_risk_alerts(
     output_dir: str,
     checkpoint_dir: str,
     schema: StructType,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     threshold: int = DETAIL_SCORE,
 ) -> DataFrame:
     """Read all files that have landed since the last run, and return all alerts given so far.
 
     A record gives an alert if it scores at least ``threshold`` and the
     customer's record before it did not, or there is none. How the files are
-    split into batches makes no difference.
+    split into batches makes no difference; by default one batch takes them all.
     """
-    scores = record_scores(snapshot_stream(spark, source_dir, schema, max_files_per_trigger))
-    found = scores.groupBy("customer_id").applyInPandasWithState(
-        risen(threshold), RISEN, LAST, "append", GroupStateTimeout.NoTimeout
-    )
-    alerts = found.select("record_id", "customer_id", F.timestamp_micros("loaded").alias("loaded_at"), "churn_risk_score", "previous_score")
-    writer = alerts.writeStream.format("parquet").option("path", output_dir).option("checkpointLocation", checkpoint_dir)
-    writer.outputMode("append").trigger(availableNow=True).start().awaitTermination()
-    try:
-        return spark.read.schema(ALERTS).parquet(output_dir)
-    except AnalysisException as error:
-        if not is_missing_path(error):
-            raise
-        return spark.createDataFrame([], ALERTS)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        try:
+            last = sinks.read_published(session, output_dir, LAST_NAME, "parquet", LAST)
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
+            last = session.createDataFrame([], LAST)
+        done = last.agg(F.max("batch")).first()[0]
+        if done is not None and batch_id <= done:
+            return
+        found = stage(compared_scores(batch, last, threshold).where("rises or newest"), "risk_scores")
+        alerts = found.where("rises").select(
+            "record_id", "customer_id", F.timestamp_micros("loaded").alias("loaded_at"), F.col("score").alias("churn_risk_score"), "previous_score"
+        )
+        newest = found.where("newest").select("customer_id", "loaded", "record_id", "score", F.lit(batch_id).cast("long").alias("batch"))
+        sinks.publish({ALERTS_NAME: alerts, LAST_NAME: newest}, output_dir, formats=("parquet",))
+
+    run_stream(record_scores(snapshot_stream(spark, source_dir, schema, max_files_per_trigger)), apply, checkpoint_dir)
+    return given_alerts(spark, output_dir)

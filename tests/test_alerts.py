@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from churnlens.streaming.alerts import run_high_risk_alerts
+from churnlens.streaming.alerts import compared_scores, run_high_risk_alerts
 
 SCHEMA = (
     "record_id long, loaded_at timestamp, customer_id string, contract_type string, tenure_months string, "
@@ -41,3 +41,13 @@ def test_each_rise_gives_one_alert(spark, tmp_path):
         so_far += alerts
         assert run() == sorted(so_far)
         assert run() == sorted(so_far)
+
+
+def test_scores_are_compared_without_a_python_call_for_each_customer(spark):
+    columns = "customer_id string, loaded long, record_id long, score int"
+    scores = [("a", 1, 1, 90), ("a", 3, 3, 90), ("a", 3, 4, 10), ("b", 2, 2, 50), ("b", 2, 2, 50), ("c", 5, 5, 60)]
+    found = compared_scores(spark.createDataFrame(scores, columns), spark.createDataFrame([("a", 2, 2, 20), ("c", 5, 5, 60), ("d", 1, 9, 70)], columns), 50)
+    assert sorted((r.record_id, r.previous_score) for r in found.where("rises").collect()) == [(2, None), (3, 20)]
+    assert sorted((r.customer_id, r.record_id) for r in found.where("newest").collect()) == [("a", 4), ("b", 2), ("c", 5), ("d", 9)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan

@@ -27,10 +27,10 @@ def latest_records(rows: DataFrame, key: str = "customer_id", order: str = "reco
 def merge_latest(target: DataFrame, rows: DataFrame, key: str = "customer_id", order: str = "record_id") -> DataFrame:
     """Upsert raw ``rows`` into ``target``: a row replaces its key's record when its order is larger.
 
-    Both sides are reduced to one row per key before the union, so the final
-    dedup sees at most two rows per key whatever the skew of ``rows``.
+    Old and new rows go through one dedup, which skewed keys don't slow down,
+    so each row is moved once.
     """
-    incoming = latest_records(rows, key, order).select(*target.columns)
+    incoming = cl.missing_tokens(rows).select(*target.columns)
     return cl.dedup_keep_last(target.unionByName(incoming), key=key, order=order)
 
 

@@ -36,6 +36,14 @@ def test_merging_twice_changes_nothing(spark, data_root, tmp_path):
     assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, named.collect()), key=str)
 
 
+def test_merge_moves_each_row_once(spark):
+    rows = spark.range(40).selectExpr("id AS record_id", "CAST(id % 7 AS STRING) AS customer_id", "id AS note")
+    merged = lt.merge_latest(rows.where("id < 20"), rows.where("id >= 10"))
+    assert sorted(r.record_id for r in merged.collect()) == list(range(33, 40))
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftSemi") == 2  # one for each side
+
+
 def test_many_small_merges_in_any_order(spark, data_root, tmp_path):
     sf_dir = data_root / "sf0.001"
     raw = merge.raw_snapshots(spark, str(sf_dir))

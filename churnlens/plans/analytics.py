@@ -91,11 +91,12 @@ def churn_model_train(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trained.report
 
 
-def load_or_train(spark: SparkSession, sf_dir: str) -> PipelineModel:
+def load_or_train(spark: SparkSession, sf_dir: str, features: DataFrame) -> PipelineModel:
+    """The saved model for ``sf_dir``; if there is none, one is trained on its ``features`` and saved."""
     root = model_root(spark, sf_dir)
     model = _latest_model(spark, root)
     if model is None:
-        trained = mo.train_churn_model(features_of(raw_snapshots(spark, sf_dir)))
+        trained = mo.train_churn_model(features)
         _save_model(trained.model, root)
         model = trained.model
     return model
@@ -103,14 +104,14 @@ def load_or_train(spark: SparkSession, sf_dir: str) -> PipelineModel:
 
 def churn_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every cleaned customer with the saved model's churn probability."""
-    model = load_or_train(spark, sf_dir)
-    return mo.score_customers(model, features_of(raw_snapshots(spark, sf_dir)))
+    features = features_of(raw_snapshots(spark, sf_dir))
+    return mo.score_customers(load_or_train(spark, sf_dir, features), features)
 
 
 def model_high_risk_detail(spark: SparkSession, sf_dir: str, top_n: int = dt.DEFAULT_TOP_N) -> DataFrame:
     """The ``top_n`` customers by model churn probability, in the drill-down columns."""
-    model = load_or_train(spark, sf_dir)
     features = features_of(raw_snapshots(spark, sf_dir))
+    model = load_or_train(spark, sf_dir, features)
     scored = model.transform(mo.model_inputs(features)).select(
         *DETAIL_COLUMNS, mo.vector_to_array("probability")[1].alias("churn_probability")
     )

@@ -147,6 +147,15 @@ def test_churn_model_train_and_scores(spark, data_root):
     assert _auc([(first[k], flags[k]) for k in first]) >= 0.65
 
 
+def test_customers_are_cleaned_once_for_training_and_scoring(spark, data_root, monkeypatch):
+    calls, features_of = [], analytics.features_of
+    monkeypatch.setattr(analytics, "features_of", lambda raw: calls.append(raw) or features_of(raw))
+    for job in (analytics.churn_model_scores, analytics.model_high_risk_detail):
+        calls.clear()
+        assert job(spark, f"{data_root}/{'./' * len(job.__name__)}sf0.001").count() > 0
+        assert len(calls) == 1
+
+
 def test_model_high_risk_detail_order(spark, data_root):
     sf = str(data_root / "sf0.001")
     rows = analytics.model_high_risk_detail(spark, sf, top_n=50).collect()

@@ -16,6 +16,7 @@ up in one table and reads all marked stretches of a block side by side.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -25,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.llm.words import short_batches, small
 from churnlens.session import run_folder
 from churnlens.sources.staging import stage
 from churnlens.sources.tables import read_table
@@ -47,10 +49,13 @@ def _byte_letters() -> dict[int, str]:
     characters from code point 256 on.
     """
     hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
-    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+    return {b: chr(b) for b in range(256)} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-BYTE_LETTERS = _byte_letters()
+#: UTF-16 code unit of the letter for each byte; a tab, which divides words, stays.
+BYTE_LETTERS = np.array([9 if b == 9 else ord(letter) for b, letter in sorted(_byte_letters().items())], "<u2")
+#: White space other than the one character that a piece may begin with.
+OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
 class PieceIds(dict):
@@ -89,9 +94,9 @@ class PieceIds(dict):
         stems = {p[:-1] if p[-1:] in (".", ",") else p for p in new}
         words = [p for p in stems if p not in self and (p[1:] if p[:1] == " " else p).isalpha()]
         if words:
-            spelled = "\t".join(words).encode().decode("latin-1").translate({**BYTE_LETTERS, 9: "\t"})
-            ids = np.array(self.plain.encode_batch_fast([spelled])[0].ids, dtype="<u4")
-            last = np.cumsum([len(word.encode()) for word in words])
+            letters = np.frombuffer("\t".join([*words, ""]).encode(), np.uint8)
+            ids = np.array(self.plain.encode_batch_fast([BYTE_LETTERS[letters[:-1]].tobytes().decode("utf-16-le")])[0].ids, dtype="<u4")
+            last = np.flatnonzero(letters == 9) - np.arange(len(words))
             ends = (np.searchsorted(np.cumsum(self.sizes[ids]), last) + 1) * 4
             packed, start = ids.tobytes(), 0
             for word, end in zip(words, ends.tolist()):
@@ -117,13 +122,14 @@ class PieceIds(dict):
                 whole.append(i)
             else:
                 split[i] = pieces
-        fresh = set().union(*split.values()).difference(self)
-        odd = {p for p in fresh if p and len(p.split()) != 1 or p[1:] != p[1:].strip() or "\t" in p}
+        known = set().union(*split.values())
+        odd = {p for p in known if p not in self and OTHER_SPACE.search(p)}
         if odd:
             for i in [i for i, pieces in split.items() if not odd.isdisjoint(pieces)]:
                 whole.append(i)
                 del split[i]
-        self.learn(set().union(*split.values()))
+            known = set().union(*split.values())
+        self.learn(known)
         out = {i: b"".join(map(self.__getitem__, pieces)) for i, pieces in split.items()}
         out.update(zip(whole, self._encode([texts[i] for i in whole])))
         return [out[i] for i in range(len(texts))]
@@ -144,12 +150,10 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int | None, id_co
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(tokenizer_path)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = batch.slice(start, 500)
-                found = pieces.encode([t or "" for t in rows.column("text").to_pylist()])
-                ids = pa.array([x + end for x in found], pa.binary())
-                yield pa.RecordBatch.from_arrays([rows.column("id"), ids], ["id", "ids"])
+        for rows in small(batches):
+            found = pieces.encode([t or "" for t in rows.column("text").to_pylist()])
+            ids = pa.array([x + end for x in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([rows.column("id"), ids], ["id", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -276,13 +280,19 @@ def write_token_file(
     that end. Null ids come first and repeated ids stay side by side; an
     empty table gives a file without blocks.
     """
+    with short_batches(docs.sparkSession):
+        _write_token_file(docs, folder, tokenizer_path, end_id, id_col, text_col)
+
+
+def _write_token_file(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int | None, id_col: str, text_col: str) -> None:
     spark = docs.sparkSession
     encoded = stage(encode_texts(docs, tokenizer_path, end_id, id_col, text_col), "token_ids")
     kind = encoded.schema["id"].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _pieces.cache_clear()  # all texts are encoded, so the worker needs them no more
         total = np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in small(batches):
             ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4")
             found = np.bincount(ids, minlength=len(total))
             found[: len(total)] += total
@@ -302,7 +312,7 @@ def write_token_file(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = Codebook(*shared.value)
-        for batch in batches:
+        for batch in small(batches):
             texts = [np.frombuffer(x, "<u4") for x in batch.column("ids").to_pylist()]
             made = [codes.pack(ids) for ids in texts]
             yield pa.RecordBatch.from_arrays(
@@ -335,7 +345,7 @@ def write_token_file(
                 ["part", "block", "before", "ids", "counts", "marks", "data"],
             )
 
-        for batch in batches:
+        for batch in small(batches):
             id_type = batch.schema.field("id").type
             for row in zip(*(batch.column(k).to_pylist() for k in ("id", "n", "marks", "data"))):
                 rows.append(row)

@@ -86,3 +86,11 @@ def test_odd_rows(spark, library):
     got = tf.token_file_of(spark.createDataFrame([(*r, "x") for r in reversed(rows)], schema)).collect()
     assert sorted(map(tuple, got), key=lambda r: r[1]) == expected(library, rows)
     assert tf.token_file_of(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_few_texts_reach_python_at_a_time(spark, monkeypatch):
+    name, sizes, stage = "spark.sql.execution.arrow.maxRecordsPerBatch", [], tf.stage
+    before = spark.conf.get(name)
+    monkeypatch.setattr(tf, "stage", lambda *args: sizes.append(int(spark.conf.get(name))) or stage(*args))
+    assert tf.token_file_of(spark.createDataFrame([(1, "a b")], "doc_id long, text string")).count() == 1
+    assert sizes and max(sizes) <= 1000 and spark.conf.get(name) == before

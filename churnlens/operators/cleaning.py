@@ -68,11 +68,13 @@ def dedup_keep_last(df: DataFrame, key: str = "customer_id", order: str = "recor
     skewed the keys are. Rows sharing an ``order`` value are copies of one
     record; one of them is kept.
 
-    The join is a merge join whatever size Spark expects, as its guess can be far
-    too low for derived rows, and one process would then have to hold all ids.
+    Each task of the join looks its rows up in its share of the latest ``order``
+    values, so only rows that are kept get sorted. It is never a broadcast join:
+    Spark's guess of the size can be far too low for derived rows, and one process
+    would then have to hold all ids.
     """
     latest = df.groupBy(key).agg(F.max(order).alias(order)).select(order)
-    return df.join(latest.hint("merge"), order, "left_semi").dropDuplicates([order])
+    return df.join(latest.hint("shuffle_hash"), order, "left_semi").dropDuplicates([order])
 
 
 def normalize_flag(df: DataFrame, column: str = "churn_flag") -> DataFrame:

@@ -70,6 +70,14 @@ def test_keep_last_dedup_broadcasts_no_ids(spark):
     assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
+def test_keep_last_dedup_sorts_only_rows_it_keeps(spark):
+    rows = spark.range(100).select(F.col("id").alias("record_id"), (F.col("id") % 10).cast("string").alias("customer_id"))
+    kept = cl.dedup_keep_last(rows)
+    assert sorted(r.record_id for r in kept.collect()) == list(range(90, 100))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_missing_tokens_exact(spark):
     values = ["NA", "None", "", " ", " NA", "none", "#N/A N/A", "-1.#QNAN", "ok"]
     df = cl.missing_tokens(one_column(spark, values).withColumnRenamed("v", "gender"), ["gender"])

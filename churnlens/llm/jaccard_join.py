@@ -11,7 +11,9 @@ that share a signature, the one that shares most signatures overall is compared
 with all others; such a node is in the middle of its copies, so this joins most
 of what belongs together with as many comparisons as there are nodes.
 Only where a group still spans several components are its other pairs looked
-at, first by short sketches that can rule a link out, then by the whole sets.
+at, first by short sketches that can rule a link out. Nodes that these leave
+together form clusters, and their whole sets are compared within a cluster until
+all that are linked are connected.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from math import floor, log
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import components
@@ -33,6 +35,8 @@ from churnlens.sources.tables import read_table
 
 #: Nodes of one group that a task compares with as many others at a time.
 BLOCK = 1000
+#: Elements of one cluster that a task compares with as many others at a time, or about so.
+BLOCK_ELEMENTS = 1 << 20
 #: Bits of the numbers by which the second read knows the nodes it needs.
 NUMBER_BITS = 22
 
@@ -109,20 +113,67 @@ def folded(sketches: list[bytes], cells: int) -> np.ndarray:
     return np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1, cells).sum(axis=1, dtype=np.uint8)
 
 
-def possible_links(group: pd.DataFrame, bands: Bands) -> Iterator[tuple[int, int]]:
-    """Pairs of different components that their sketches allow to be linked.
+def in_blocks(rows: DataFrame, blocks: Column) -> DataFrame:
+    """The rows of large groups once for each pair of blocks ``i`` and ``j`` that they belong to.
 
-    Where blocks of a group meet, only pairs across them are looked at.
+    ``side`` is a row's own block where two different ones meet, else -1.
+    """
+    own, other = F.col("own"), F.col("other")
+    return (
+        rows.withColumn("blocks", blocks.cast("int"))
+        .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"i": F.least(own, other), "j": F.greatest(own, other), "side": F.when(own == other, -1).otherwise(own)})
+        .drop("blocks", "own", "other")
+    )
+
+
+def possible_clusters(group: pd.DataFrame, bands: Bands) -> Iterator[tuple[int, int, int, int]]:
+    """Nodes that their sketches allow to be linked to another component of a group.
+
+    Nodes that such links lead to from each other are one cluster. For each node,
+    gives the cluster's number and all its elements, the node and its root. Pairs
+    with the middle of the group have been compared before. Where blocks of a
+    group meet, only pairs across them are looked at.
     """
     nodes, roots, sizes, sides = (group[c].to_numpy() for c in ("node", "root", "size", "side"))
+    open_ones = nodes != group["middle"].to_numpy()
     cells = min(map(len, group["sketch"]))
     rows = np.concatenate([folded([s], cells) for s in group["sketch"]])
-    for i in range(len(group)):
-        other = (nodes > nodes[i]) & (roots != roots[i]) & ((sides != sides[i]) | (sides < 0))
-        other = np.flatnonzero(other)
+    clusters = np.arange(len(group))
+    for i in np.flatnonzero(open_ones):
+        other = open_ones & (roots != roots[i]) & (clusters != clusters[i]) & ((sides != sides[i]) | (sides < 0))
+        other = i + 1 + np.flatnonzero(other[i + 1 :])
         differ = (rows[other] != rows[i]).sum(axis=1)
-        for j in other[differ <= bands.most_different(sizes[other] + sizes[i])]:
-            yield nodes[i], nodes[j]
+        found = other[differ <= bands.most_different(sizes[other] + sizes[i])]
+        if len(found):
+            clusters[np.isin(clusters, clusters[found])] = clusters[i]
+    for cluster in np.flatnonzero(np.bincount(clusters) > 1):
+        own = np.flatnonzero(clusters == cluster)
+        number = int(mix(nodes[own].view(np.uint64)).sum().astype(np.int64))
+        for k in own:
+            yield number, int(sizes[own].sum()), nodes[k], roots[k]
+
+
+def cluster_links(group: pd.DataFrame, percent: int) -> Iterator[tuple[int, int]]:
+    """Links between the whole sets of a cluster, as few as connect all components that are linked."""
+    nodes, roots = group["node"].to_numpy(), group["root"].to_numpy(copy=True)
+    sets = [np.frombuffer(s, "<u8") for s in group["elements"]]
+    sizes = np.array([len(s) for s in sets])
+    elements, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    ends = np.cumsum(sizes)
+    marks = np.zeros(len(elements), np.int64)
+    for i in range(len(group)):
+        if (roots == roots[i]).all():
+            return
+        own = codes[ends[i] - sizes[i] : ends[i]]
+        marks[own] = 1
+        both = np.add.reduceat(marks[codes], ends - sizes)
+        marks[own] = 0
+        for j in np.flatnonzero(100 * both >= percent * (sizes + sizes[i] - both)):
+            if roots[j] != roots[i]:
+                yield nodes[i], nodes[j]
+                roots[roots == roots[j]] = roots[i]
 
 
 def plausible(pairs: DataFrame, sketches: DataFrame, bands: Bands) -> DataFrame:
@@ -234,12 +285,12 @@ def _similar_documents(docs: DataFrame, percent: int, width: int, id_col: str, t
     sketches = signed.where("sketch is not null").select("node", "size", "sketch").dropDuplicates(["node"])
     sketches = stage(sketches.join(busy.select("node"), "node", "left_semi"), "jaccard_sketches")
 
-    def sets_in(pairs: DataFrame) -> DataFrame:
-        """The whole sets of the nodes in ``pairs``, read again from the texts."""
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        """The whole sets of ``nodes``, read again from the texts."""
         # a bitmap of fixed size, made by Spark, marks the numbers of the nodes that are needed
         number = F.shiftrightunsigned("node", 64 - NUMBER_BITS) + 1
         marks = (
-            pairs.select(F.explode(F.array("a", "b")).alias("node")).select(number.alias("number")).distinct()
+            nodes.select(number.alias("number")).distinct()
             .groupBy(F.bitmap_bucket_number("number").alias("part"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits"))
         )
@@ -270,7 +321,8 @@ def _similar_documents(docs: DataFrame, percent: int, width: int, id_col: str, t
         .distinct()
     )
     with_middle = stage(plausible(with_middle, sketches, bands), "jaccard_pairs")
-    links = stage(verified(with_middle, sets_in(with_middle), percent), "jaccard_links")
+    in_pairs = with_middle.select(F.explode(F.array("a", "b")).alias("node"))
+    links = stage(verified(with_middle, sets_of(in_pairs), percent), "jaccard_links")
     found = components(links)
 
     # groups of more than two that still span several components; one of those with the same nodes
@@ -282,34 +334,31 @@ def _similar_documents(docs: DataFrame, percent: int, width: int, id_col: str, t
         .groupBy("n", "nodes")
         .agg(F.min("signature").alias("signature"))
     )
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    rows = (
-        rooted.join(open_groups.select("signature", blocks.alias("blocks")), "signature")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "signature", "node", "root",
-            F.least("own", "other").alias("i"),
-            F.greatest("own", "other").alias("j"),
-            F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("side"),
-        )
-    )
+    rows = in_blocks(rooted.join(open_groups.join(middle, "signature"), "signature"), F.ceil(F.col("n") / BLOCK))
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(possible_links(rows, bands), columns=["a", "b"], dtype="int64")
+        return pd.DataFrame(possible_clusters(rows, bands), columns=["cluster", "total", "node", "root"], dtype="int64")
 
-    possible = (
-        rows.join(sketches, "node")
+    clusters = (
+        rows.select("signature", "node", "root", "middle", "i", "j", "side")
+        .join(sketches, "node")
         .groupBy("signature", "i", "j")
-        .applyInPandas(search, "a long, b long")
+        .applyInPandas(search, "cluster long, total long, node long, root long")
         .distinct()
-        .join(with_middle, ["a", "b"], "left_anti")
     )
-    possible = stage(possible, "jaccard_pairs")
-    if not possible.isEmpty():
-        more = stage(verified(possible, sets_in(possible), percent), "jaccard_links")
-        found = components(links.union(more))
+    clusters = stage(clusters, "jaccard_clusters")
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(cluster_links(rows, percent), columns=["a", "b"], dtype="int64")
+
+    if not clusters.isEmpty():
+        more = (
+            in_blocks(clusters, F.ceil(F.col("total") / BLOCK_ELEMENTS))
+            .join(sets_of(clusters), "node")
+            .groupBy("cluster", "i", "j")
+            .applyInPandas(link, "a long, b long")
+        )
+        found = components(links.union(stage(more, "jaccard_links")))
 
     rooted = members.select("id", "size", "node").join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted = stage(rooted.select("id", "size", "root"), "jaccard_roots")

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pandas as pd
+
+from churnlens.llm import jaccard_join
 from churnlens.llm.components import components
 from churnlens.llm.jaccard_join import document_links, one_of_each_group, similar_documents
 
@@ -59,6 +63,26 @@ def test_large_groups_of_near_copies(spark):
         assert sorted(map(tuple, got.collect()), key=str) == brute(docs, percent, 3)
 
 
+def test_clusters_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 50)
+    monkeypatch.setattr(jaccard_join, "BLOCK_ELEMENTS", 2000)
+    docs = list(near_copies(200, 60, 8, 5))
+    got = similar_documents(spark.createDataFrame(docs, "doc_id long, text string"), 90, 3)
+    assert sorted(map(tuple, got.collect()), key=str) == brute(docs, 90, 3)
+
+
+def test_rows_of_a_cluster_grow_with_its_nodes():
+    """Any two of these sets may be linked as far as their sketches tell, but no two are."""
+    bands, count = jaccard_join.Bands(80), 300
+    sets = [np.sort(np.r_[np.arange(70), np.arange(1000 + 12 * i, 1012 + 12 * i)].astype(np.uint64)) for i in range(count)]
+    rows = {"node": range(count), "root": range(count), "size": 82, "side": -1, "middle": -1, "sketch": [jaccard_join.sketch(s) for s in sets]}
+    found = list(jaccard_join.possible_clusters(pd.DataFrame(rows), bands))
+    assert count / 2 < len(found) <= count
+    whole = pd.DataFrame({"node": range(count), "root": range(count), "elements": [s.tobytes() for s in sets]})
+    assert list(jaccard_join.cluster_links(whole, 80)) == []
+    assert len(list(jaccard_join.cluster_links(whole, 70))) == count - 1
+
+
 def test_odd_rows(spark):
     long = " ".join(f"w{i}" for i in range(30_000))
     docs = [(5, long), (3, long + " end"), (3, long + " end"), (None, "a b"), (7, "A  b"), (8, None), (9, ""), (10, " \n"), (None, "only me"), (11, "a"), (12, "a b c d e f")]
